@@ -36,3 +36,30 @@ CASES = [
 def test_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql)
+
+from marquee.plans import ingest as ing
+
+INGEST_CASES = [
+    ("daily_watch_ingest", ing.daily_watch_ingest, ing.DAILY_WATCH_INGEST_SQL),
+    ("watch_load_health", ing.watch_load_health, ing.WATCH_LOAD_HEALTH_SQL),
+    ("subscription_sync", ing.subscription_sync, ing.SUBSCRIPTION_SYNC_SQL),
+    ("order_load", ing.order_load, ing.ORDER_LOAD_SQL),
+    ("order_rejects", ing.order_rejects, ing.ORDER_REJECTS_SQL),
+    ("legacy_migration", ing.legacy_migration, ing.LEGACY_MIGRATION_SQL),
+    ("migration_report", ing.migration_report, ing.MIGRATION_REPORT_SQL),
+    ("order_cdc_apply", ing.order_cdc_apply, ing.ORDER_CDC_APPLY_SQL),
+    ("watch_event_upsert", ing.watch_event_upsert, ing.WATCH_EVENT_UPSERT_SQL),
+    ("watch_incremental_load", ing.watch_incremental_load, ing.WATCH_INCREMENTAL_LOAD_SQL),
+    ("fx_rates_daily_filled", ing.fx_rates_daily_filled, ing.FX_RATES_DAILY_FILLED_SQL),
+    ("subscription_amounts_sgd", ing.subscription_amounts_sgd, ing.SUBSCRIPTION_AMOUNTS_SGD_SQL),
+    ("late_event_split", ing.late_event_split, ing.LATE_EVENT_SPLIT_SQL),
+    ("source_freshness", ing.source_freshness, ing.SOURCE_FRESHNESS_SQL),
+    ("watch_events_export", ing.watch_events_export, ing.WATCH_EVENTS_EXPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", INGEST_CASES, ids=[c[0] for c in INGEST_CASES])
+def test_ingest_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql)
