@@ -46,18 +46,18 @@ def dense_number(df: DataFrame, order: Sequence[str], name: str, start: int = 1)
     tiny per-partition count table (one row per partition, so its size is bounded by the partition
     count, not the data) supplies the offset of the earlier partitions.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    part = (F.col("_mid") / F.lit(1 << 33)).cast("long")
-    local = sorted_df.withColumn("_part", part).withColumn("_pos", F.col("_mid") - F.col("_part") * F.lit(1 << 33))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sorted_df = df.orderBy(*order).withColumn("_dn_mid", F.monotonically_increasing_id())
+    part = (F.col("_dn_mid") / F.lit(1 << 33)).cast("long")
+    local = sorted_df.withColumn("_dn_part", part).withColumn("_dn_pos", F.col("_dn_mid") - F.col("_dn_part") * F.lit(1 << 33))
+    counts = local.groupBy("_dn_part").agg(F.count(F.lit(1)).alias("_dn_n"))
     offsets = counts.withColumn(
-        "_offset",
+        "_dn_offset",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_dn_n").over(Window.orderBy("_dn_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
-    ).select("_part", "_offset")
+    ).select("_dn_part", "_dn_offset")
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start))
-        .drop("_mid", "_part", "_pos", "_offset")
+        local.join(F.broadcast(offsets), "_dn_part")
+        .withColumn(name, F.col("_dn_offset") + F.col("_dn_pos") + F.lit(start))
+        .drop("_dn_mid", "_dn_part", "_dn_pos", "_dn_offset")
     )

@@ -63,3 +63,26 @@ INGEST_CASES = [
 def test_ingest_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql)
+
+from marquee.plans import governance as gov
+from marquee.plans import quality as qual
+
+QUALITY_CASES = [
+    ("watch_contract_check", qual.watch_contract_check, qual.WATCH_CONTRACT_CHECK_SQL),
+    ("contract_change_impact", qual.contract_change_impact, qual.CONTRACT_CHANGE_IMPACT_SQL),
+    ("watch_expectation_suite", qual.watch_expectation_suite, qual.WATCH_EXPECTATION_SUITE_SQL),
+    ("readiness_gate", qual.readiness_gate, qual.READINESS_GATE_SQL),
+    ("watch_drift_report", qual.watch_drift_report, qual.WATCH_DRIFT_REPORT_SQL),
+    ("latency_drift_ks", qual.latency_drift_ks, qual.LATENCY_DRIFT_KS_SQL),
+    ("profile_watch_events", qual.profile_watch_events, qual.PROFILE_WATCH_EVENTS_SQL),
+    ("users_fingerprint", gov.users_fingerprint, gov.USERS_FINGERPRINT_SQL),
+    ("mask_users_pii", gov.mask_users_pii, gov.MASK_USERS_PII_SQL),
+    ("redact_ticket_text", gov.redact_ticket_text, gov.REDACT_TICKET_TEXT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", QUALITY_CASES, ids=[c[0] for c in QUALITY_CASES])
+def test_quality_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql)
