@@ -86,3 +86,26 @@ QUALITY_CASES = [
 def test_quality_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql)
+
+from marquee.plans import statistics as st
+from marquee.plans import timeseries as ts
+
+STAT_CASES = [
+    ("minutes_by_device_describe", st.minutes_by_device_describe, st.MINUTES_BY_DEVICE_DESCRIBE_SQL),
+    ("minutes_histogram", st.minutes_histogram, st.MINUTES_HISTOGRAM_SQL),
+    ("minutes_mean_interval", st.minutes_mean_interval, st.MINUTES_MEAN_INTERVAL_SQL),
+    ("completion_simpson_check", st.completion_simpson_check, st.COMPLETION_SIMPSON_CHECK_SQL),
+    ("experiment_sizing", st.experiment_sizing, st.EXPERIMENT_SIZING_SQL),
+    ("churn_correlations", st.churn_correlations, st.CHURN_CORRELATIONS_SQL),
+    ("viewer_minutes_outliers", st.viewer_minutes_outliers, st.VIEWER_MINUTES_OUTLIERS_SQL),
+    ("minutes_vs_tenure_regression", st.minutes_vs_tenure_regression, st.MINUTES_VS_TENURE_REGRESSION_SQL),
+    ("daily_minutes_decompose", ts.daily_minutes_decompose, ts.DAILY_MINUTES_DECOMPOSE_SQL),
+    ("daily_minutes_holt_forecast", ts.daily_minutes_holt_forecast, ts.DAILY_MINUTES_HOLT_FORECAST_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", STAT_CASES, ids=[c[0] for c in STAT_CASES])
+def test_statistics_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql, places=5)
