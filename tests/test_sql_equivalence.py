@@ -109,3 +109,23 @@ STAT_CASES = [
 def test_statistics_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql, places=5)
+
+from marquee.plans import churn as ch
+
+CHURN_CASES = [
+    ("churn_feature_table", ch.churn_feature_table, ch.CHURN_FEATURE_TABLE_SQL),
+    ("churn_engineered_features", ch.churn_engineered_features, ch.CHURN_ENGINEERED_FEATURES_SQL),
+    ("churn_stratified_split", ch.churn_stratified_split, ch.CHURN_STRATIFIED_SPLIT_SQL),
+    ("churn_score_evaluation", ch.churn_score_evaluation, ch.CHURN_SCORE_EVALUATION_SQL),
+    ("churn_threshold_sweep", ch.churn_threshold_sweep, ch.CHURN_THRESHOLD_SWEEP_SQL),
+    ("churn_calibration", ch.churn_calibration, ch.CHURN_CALIBRATION_SQL),
+    ("churn_feature_anova", ch.churn_feature_anova, ch.CHURN_FEATURE_ANOVA_SQL),
+    ("retention_targets", ch.retention_targets, ch.RETENTION_TARGETS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CHURN_CASES, ids=[c[0] for c in CHURN_CASES])
+def test_churn_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql, places=5)
