@@ -129,3 +129,23 @@ CHURN_CASES = [
 def test_churn_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql, places=5)
+
+from marquee.plans import retrieval as rt
+
+RETRIEVAL_CASES = [
+    ("description_term_counts", rt.description_term_counts, rt.DESCRIPTION_TERM_COUNTS_SQL),
+    ("rec_similar_titles", rt.rec_similar_titles, rt.REC_SIMILAR_TITLES_SQL),
+    ("near_duplicate_descriptions", rt.near_duplicate_descriptions, rt.NEAR_DUPLICATE_DESCRIPTIONS_SQL),
+    ("ticket_catalogue_tfidf_search", rt.ticket_catalogue_tfidf_search, rt.TICKET_CATALOGUE_TFIDF_SEARCH_SQL),
+    ("ticket_catalogue_bm25_search", rt.ticket_catalogue_bm25_search, rt.TICKET_CATALOGUE_BM25_SEARCH_SQL),
+    ("ticket_catalogue_hybrid_search", rt.ticket_catalogue_hybrid_search, rt.TICKET_CATALOGUE_HYBRID_SEARCH_SQL),
+    ("ticket_catalogue_overlap_search", rt.ticket_catalogue_overlap_search, rt.TICKET_CATALOGUE_OVERLAP_SEARCH_SQL),
+    ("description_chunks", rt.description_chunks, rt.DESCRIPTION_CHUNKS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", RETRIEVAL_CASES, ids=[c[0] for c in RETRIEVAL_CASES])
+def test_retrieval_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql, places=9)
