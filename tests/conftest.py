@@ -53,9 +53,9 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, places) + 0.0
+        return v + 0.0
     if isinstance(v, Decimal):
-        return round(float(v), places) + 0.0
+        return float(v) + 0.0
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -76,15 +76,27 @@ def _norm(v, places: int):
     return v
 
 
+def _sort_key(t, places: int):
+    return tuple((x is None, str(round(x, places - 2)) if isinstance(x, float) else str(x)) for x in t)
+
+
 def rows_of(records, columns, places: int):
-    out = []
-    for r in records:
-        out.append(tuple(_norm(r[c], places) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    out = [tuple(_norm(r[c], 15) for c in columns) for r in records]
+    return sorted(out, key=lambda t: _sort_key(t, places))
+
+
+def _close(x, y, places: int) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=1e-9, abs_tol=10.0 ** -places)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=1e-9, abs_tol=10.0 ** -places)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, places) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, con, sql: str, places: int = 6, expect_rows: bool = True):
-    """The Spark result and the DuckDB result hold the same rows (order ignored, floats rounded)."""
+    """The Spark result and the DuckDB result hold the same rows (order ignored, floats within tolerance)."""
     got = [r.asDict(recursive=True) for r in spark_df.collect()]
     cols = spark_df.columns
     rel = con.sql(sql)
@@ -94,5 +106,5 @@ def assert_same(spark_df, con, sql: str, places: int = 6, expect_rows: bool = Tr
     if expect_rows:
         assert len(b) > 0, "the reference query returned no rows"
     assert len(a) == len(b), (len(a), len(b))
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y, places)]
     assert not diffs, diffs[:5]

@@ -149,3 +149,23 @@ RETRIEVAL_CASES = [
 def test_retrieval_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql, places=9)
+
+from marquee.plans import assistant as asst
+
+ASSISTANT_CASES = [
+    ("assistant_trace_metrics", asst.assistant_trace_metrics, asst.ASSISTANT_TRACE_METRICS_SQL),
+    ("assistant_alert_rules", asst.assistant_alert_rules, asst.ASSISTANT_ALERT_RULES_SQL),
+    ("assistant_budget_status", asst.assistant_budget_status, asst.ASSISTANT_BUDGET_STATUS_SQL),
+    ("assistant_cost_attribution", asst.assistant_cost_attribution, asst.ASSISTANT_COST_ATTRIBUTION_SQL),
+    ("conversation_usage_cost", asst.conversation_usage_cost, asst.CONVERSATION_USAGE_COST_SQL),
+    ("prompt_prefix_reuse", asst.prompt_prefix_reuse, asst.PROMPT_PREFIX_REUSE_SQL),
+    ("conversation_injection_scan", asst.conversation_injection_scan, asst.CONVERSATION_INJECTION_SCAN_SQL),
+    ("answer_faithfulness", asst.answer_faithfulness, asst.ANSWER_FAITHFULNESS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", ASSISTANT_CASES, ids=[c[0] for c in ASSISTANT_CASES])
+def test_assistant_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql, places=5, expect_rows=name != "assistant_alert_rules")
