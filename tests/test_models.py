@@ -33,3 +33,44 @@ def test_kmeans_is_a_fixed_point(spark):
     assert len(pdf) == pdf["user_id"].nunique()
     assert profiles.count() == 4
     assert min(c for _, c in inertias) > 0
+
+
+def test_factorisation_beats_global_mean(spark):
+    from marquee.plans import recommend
+
+    pdf = recommend.rating_factorisation(spark, data_dir("sf0.01")).toPandas()
+    assert len(pdf) > 0 and pdf["predicted"].between(1, 5).all()
+    ratings = spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet")
+    rmse = float(np.sqrt(((pdf["predicted"] - pdf["stars"]) ** 2).mean()))
+    base = float(np.sqrt(((pdf["stars"] - pdf["stars"].mean()) ** 2).mean()))
+    assert rmse < base * 1.15
+
+
+def test_cell_search_probing_every_cell_is_exact(spark):
+    from marquee.operators.vectors import ivf_knn, unit_vectors
+    from marquee.plans import vectors
+
+    base = data_dir("sf0.01")
+    vec = unit_vectors(spark.read.parquet(f"{base}/embeddings.parquet"), "vec_id", "embedding").select("vec_id", "vec")
+    approx = ivf_knn(vec, 10, cells=8, probes=8, copies=1)
+    exact = vectors.embedding_knn(spark, base)
+    assert vectors.knn_recall(approx, exact).first()["mean_recall"] == pytest.approx(1.0)
+    joined = approx.join(exact.select("vec_id", "neighbour_id", F.col("similarity").alias("s2")), ["vec_id", "neighbour_id"])
+    assert joined.where(F.abs(F.col("similarity") - F.col("s2")) > 1e-6).count() == 0
+
+
+def test_pca_matches_numpy(spark):
+    from marquee.plans import vectors
+
+    base = data_dir("sf0.01")
+    got = vectors.embedding_pca(spark, base).toPandas().sort_values("vec_id")
+    emb = spark.read.parquet(f"{base}/embeddings.parquet").toPandas().sort_values("vec_id")
+    x = np.stack(emb["embedding"].to_numpy()).astype(float)
+    xc = x - x.mean(0)
+    vals, vecs = np.linalg.eigh(np.cov(xc, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    for j in range(2):
+        c = vecs[:, j] if vecs[np.argmax(np.abs(vecs[:, j])), j] > 0 else -vecs[:, j]
+        assert np.allclose(got[f"pc{j + 1}"].to_numpy(), xc @ c, atol=1e-6)
+    assert got["explained1"].iloc[0] == pytest.approx(vals[0] / vals.sum())

@@ -169,3 +169,32 @@ ASSISTANT_CASES = [
 def test_assistant_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql, places=5, expect_rows=name != "assistant_alert_rules")
+
+from marquee.plans import vectors as vx
+
+VECTOR_CASES = [
+    ("embedding_knn", vx.embedding_knn, vx.EMBEDDING_KNN_SQL),
+    ("embedding_knn_classify", vx.embedding_knn_classify, vx.EMBEDDING_KNN_CLASSIFY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", VECTOR_CASES, ids=[c[0] for c in VECTOR_CASES])
+def test_vector_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql, places=9)
+
+from marquee.plans import recommend as rc
+
+RECOMMEND_CASES = [
+    ("rec_popular_titles", rc.rec_popular_titles, rc.REC_POPULAR_TITLES_SQL),
+    ("rec_holdout_metrics", rc.rec_holdout_metrics, rc.REC_HOLDOUT_METRICS_SQL),
+    ("rec_user_neighbours", rc.rec_user_neighbours, rc.REC_USER_NEIGHBOURS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", RECOMMEND_CASES, ids=[c[0] for c in RECOMMEND_CASES])
+def test_recommend_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same(job(spark, base), duck(base), sql, places=9)
