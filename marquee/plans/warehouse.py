@@ -169,8 +169,8 @@ def weekly_metrics_report(users: DataFrame, events: DataFrame, movies: DataFrame
         F.count_if(F.col("p") == "free").alias("free"),
         F.coalesce(F.sum(price), F.lit(0).cast(MONEY)).alias("mrr"),
     )
+    viewers = events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     engagement = events.agg(
-        F.count_distinct("user_id").alias("viewers"),
         F.try_divide(F.sum("watch_minutes").cast("decimal(38,12)"), F.count("watch_minutes")).alias("avg_minutes"),
         F.try_divide((F.count_if(F.col("completed")) * 100).cast("decimal(38,12)"), F.count(F.lit(1))).alias(
             "completion"
@@ -180,13 +180,13 @@ def weekly_metrics_report(users: DataFrame, events: DataFrame, movies: DataFrame
     top = plays.join(movies.select("movie_id", "title"), "movie_id").agg(
         F.max_by("title", F.struct(F.col("plays"), -F.col("movie_id"))).alias("top_title")
     )
-    viewers = events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     idle = (
         active.where(F.col("p").isin("basic", "premium"))
         .join(viewers, "user_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("idle"))
     )
-    one_row = subscribers.crossJoin(engagement).crossJoin(top).crossJoin(idle)
+    viewer_count = viewers.agg(F.count(F.lit(1)).alias("viewers"))
+    one_row = subscribers.crossJoin(engagement).crossJoin(viewer_count).crossJoin(top).crossJoin(idle)
     rows = [
         ("Subscriber Health", "Active Premium", F.col("premium").cast("string")),
         ("Subscriber Health", "Active Basic", F.col("basic").cast("string")),
