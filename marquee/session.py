@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,15 +49,14 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "mar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir`` when one is configured. Only when none is set (a local
-    run or a test) does this create a private folder and register it as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir`` when one is configured; otherwise a folder below the session's
+    warehouse, which all executors can reach as well.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="marquee-ckpt-")
-        sc.setCheckpointDir(configured)
-    elif not sc.getCheckpointDir():
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
