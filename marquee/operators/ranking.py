@@ -39,25 +39,44 @@ def top_k_per_group(
     return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= k)
 
 
+def split_keys(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> list[tuple]:
+    """Up to ``ranges - 1`` rows of ``order`` columns that cut the table into similar ranges.
+
+    They come from a small sample, chosen by hash. Only the balance of the ranges depends on it: ``bucket_of``
+    compares every row with these fixed values. Default: as many ranges as shuffle partitions, 512 at most.
+    """
+    ranges = min(ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 512)
+    keys = df.select(*order)
+    sample = keys.orderBy(F.xxhash64(*order), *order).limit(ranges * 20).distinct().orderBy(*order).collect()
+    step = len(sample) / ranges
+    return [tuple(sample[i]) for i in sorted({int(step * k) for k in range(1, ranges)}) if 0 < i < len(sample)]
+
+
+def bucket_of(order: Sequence[str], keys: Sequence[tuple]) -> Column:
+    """Number of the range between the ascending ``keys`` that a row falls into, found by halving."""
+    here = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(order)])
+
+    def among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        key = F.struct(*[F.lit(v).alias(f"c{i}") for i, v in enumerate(keys[middle])])
+        return F.when(here < key, among(low, middle)).otherwise(among(middle + 1, high))
+
+    return among(0, len(keys))
+
+
 def dense_number(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows 1, 2, 3... in ascending ``order`` without a single-task window.
 
-    The rows are range-partitioned and sorted; each row gets its position inside its partition, and a
-    tiny per-partition count table (one row per partition, so its size is bounded by the partition
-    count, not the data) supplies the offset of the earlier partitions.
+    Rows are dealt into ranges by fixed split keys, numbered inside their range, and moved up by the number of
+    rows in the ranges before. Rows that are equal in ``order`` get neighbouring numbers.
     """
-    sorted_df = df.orderBy(*order).withColumn("_dn_mid", F.monotonically_increasing_id())
-    part = (F.col("_dn_mid") / F.lit(1 << 33)).cast("long")
-    local = sorted_df.withColumn("_dn_part", part).withColumn("_dn_pos", F.col("_dn_mid") - F.col("_dn_part") * F.lit(1 << 33))
-    counts = local.groupBy("_dn_part").agg(F.count(F.lit(1)).alias("_dn_n"))
-    offsets = counts.withColumn(
-        "_dn_offset",
-        F.coalesce(
-            F.sum("_dn_n").over(Window.orderBy("_dn_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_dn_part", "_dn_offset")
-    return (
-        local.join(F.broadcast(offsets), "_dn_part")
-        .withColumn(name, F.col("_dn_offset") + F.col("_dn_pos") + F.lit(start))
-        .drop("_dn_mid", "_dn_part", "_dn_pos", "_dn_offset")
-    )
+    dealt = df.withColumn("_range", bucket_of(order, split_keys(df, order)))
+    counts = {r["_range"]: r["count"] for r in dealt.groupBy("_range").count().collect()}
+    before, total = [], start - 1
+    for k in range(max(counts, default=0) + 1):
+        before.append(F.lit(total).cast("long"))
+        total += counts.get(k, 0)
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.withColumn(name, place + F.get(F.array(*before), F.col("_range"))).drop("_range")
