@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, packing, simhash
+from marquee.llm import language, licenses, mixing, nearest, packing, passages, quality, simhash, spots, urls
+from marquee.llm.words import GAP
 from marquee.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -29,3 +30,73 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     groups = simhash.near_duplicate_groups(docs, shingle=3, distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document keeps once passages of 13 or more words stand only where they came first."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    kept = F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\f\r")), GAP, " ")
+    return passages.remove_repeats(docs, length=13).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_languages(docs.where(~held_out))
+    found = language.predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, base_dir, "labels", ["doc_id", "quality"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs.join(labels.where(~held_out), "doc_id"))
+    scores = docs.withColumn("score", quality.quality_score(model, F.col("text")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors most like every twentieth one."""
+    vectors = read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"])
+    return nearest.top_matches(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0).withColumnRenamed("id", "vec_id")
+
+
+def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to the next document and to a mix of the two.
+
+    The mix keeps a document's first half; the start of the next document takes the place of the second.
+    """
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
+    rows = spots.with_next_text(docs).withColumn("edited", edited)
+    found = rows.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        *[spots.chains(F.col(c)).alias(name) for c, name in (("text", "own"), ("edited", "other"), ("next_text", "next"))],
+    )
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", spots.as_text(F.col("own")).alias("fingerprint"), spots.as_text(F.col("other")).alias("edited_fingerprint"),
+        spots.likeness(F.col("own"), F.col("other")).alias("near_edited"), spots.likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every license notice in every document."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+URL_RULES = (
+    urls.Rule("org", "/", "allow"),
+    urls.Rule("example.org", "/es/", "block"),
+    urls.Rule("example.org", "/en/1", "block"),
+    urls.Rule("com", "/fr/", "allow"),
+    urls.Rule("com", "/de/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every page's address is allowed, and by which rule."""
+    return urls.judge_urls(read_table(spark, base_dir, "pages", ["page_id", "url"]), URL_RULES)

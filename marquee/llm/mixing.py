@@ -50,7 +50,7 @@ def _digits(level: int) -> Column:
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
+    """The documents with ``size, source_size, target, copies`` and ``taken``: how often the mix takes each.
 
     A document's size is its number of words, 0 for a null text. Documents are whole: each is taken ``copies``
     times, at most ``most`` rounded up to a whole number and never above it. The words taken from a source differ
@@ -58,12 +58,9 @@ def mix_sources(
     a hash and are taken alike. Reruns agree.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(id_col, F.lit("mix")).alias("_hash"),
-    ).checkpoint()
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    marks = F.xxhash64(id_col, F.lit("mix"))
+    sized = docs.select(F.col(source_col).alias("source"), size.alias("size"), marks.alias("_hash")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(totals, weights, most)
     # Whole rounds first; the thresholds divide what is left of the target.
@@ -93,8 +90,10 @@ def mix_sources(
     # The last bucket comes along if that brings the source nearer to its target.
     chosen = budgets.withColumn("_with", F.col("_last") < 2 * F.col("_budget")).withColumnRenamed("source", "_source")
     chosen = broadcast_if_small(chosen)
-    mixed = sized.join(chosen, sized["source"].eqNullSafe(chosen["_source"]), "left")
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "taken")]
+    rows = docs.select(*kept, size.alias("size"), marks.alias("_hash"))
+    mixed = rows.join(chosen, rows[source_col].eqNullSafe(chosen["_source"]), "left")
     place = F.array(*[_digits(level).cast("long") for level in range(LEVELS)])
     extra = (place < F.col("_at")) | ((place == F.col("_at")) & F.col("_with"))
     copies = F.least(F.col("_rounds") + extra.cast("long"), F.lit(int(most)))
-    return mixed.select("doc_id", "size", "source_size", "target", copies.alias("copies")).withColumn("taken", F.col("copies") * F.col("size"))
+    return mixed.select(*kept, "size", "source_size", "target", copies.alias("copies")).withColumn("taken", F.col("copies") * F.col("size"))

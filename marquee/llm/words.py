@@ -5,7 +5,7 @@ A word is a maximal run of bytes other than the ASCII white space 0x20 and 0x09-
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,7 +107,7 @@ def hash_runs(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     return mix(total)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``column``, so that work arrays stay small.
 
     A single longer text is a batch of its own.

@@ -48,7 +48,8 @@ def test_mix_meets_targets(spark):
         largest[own] = max(largest[own], r["size"])
     for own in target:
         assert abs(taken[own] - target[own]) <= largest[own] / 2 + 1e-6
-    assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(3)).collect()))
+    again = mixing.mix_sources(docs.repartition(3)).collect()
+    assert {r["doc_id"]: r["copies"] for r in rows} == {r["doc_id"]: r["copies"] for r in again}
 
 
 def test_empty_table_and_texts_without_words(spark):
