@@ -75,20 +75,22 @@ def remove_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", te
     held = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(others)])
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = 1 + size // block_bytes
+    block_of = lambda place: F.pmod(F.xxhash64(place), F.lit(blocks)).alias("block")
+    place = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
     texts = docs.select(
-        F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias("block"),
+        block_of(place),
         held.alias("held"),
-        F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("place"),
+        place.alias("place"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
 
     def phrases(block: pa.Table) -> pa.Table:
         runs = Runs(block.column("text"), _ids(block), length)
         at, first, last = _spans(runs.phrase, runs.document)
-        return pa.table({"phrase": runs.phrase[at].view(np.int64), "block": np.full(len(at), block.column("block")[0].as_py()), "several": first < last})
+        return pa.table({"phrase": runs.phrase[at].view(np.int64), "seen": 2 * block.column("block")[0].as_py() + (first < last)})
 
     def candidates(block: pa.Table, shared: pa.Table) -> pa.Table:
-        names = {"key": pa.int64(), "check": pa.int32(), "block": pa.int64(), "first": pa.int64(), "last": pa.int64()}
+        names = {"key": pa.int64(), "check": pa.int32(), "first": pa.int64(), "more": pa.int64()}
         if not block.num_rows or not shared.num_rows:
             return pa.table({n: pa.array([], t) for n, t in names.items()})
         runs = Runs(block.column("text"), _ids(block), length)
@@ -96,7 +98,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", te
         among = np.flatnonzero(held.to_numpy(zero_copy_only=False))
         keys = runs.keys(among)
         at, first, last = _spans(keys["key"], runs.document[among])
-        return pa.table({"key": keys["key"][at], "check": keys["check"][at], "block": np.full(len(at), block.column("block")[0].as_py()), "first": first, "last": last})
+        return pa.table({"key": keys["key"][at], "check": keys["check"][at], "first": first, "more": last - first})
 
     def cut(block: pa.Table, repeated: pa.Table) -> pa.Table:
         if not block.num_rows:
@@ -111,13 +113,16 @@ def remove_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", te
         return pa.table({"held": block.column("held"), "text": without(words, gone), "n_words": counts, "n_removed": removed})
 
     of_block = texts.groupBy("block")
-    found = of_block.applyInArrow(phrases, "phrase long, block long, several boolean").repartition("phrase")
-    shared = found.groupBy("phrase").agg(F.count("*").alias("n"), F.max("several").alias("s")).where("n > 1 or s").select("phrase")
-    shared = found.join(shared, "phrase").select("block", "phrase")
-    runs = of_block.cogroup(shared.groupBy("block")).applyInArrow(candidates, "key long, check int, block long, first long, last long")
-    runs = runs.repartition("key", "check")
+    # Both uses of phrases and of runs read the same columns of one exchange, so Spark ships the rows once.
+    found = of_block.applyInArrow(phrases, "phrase long, seen long").repartition("phrase")
+    shared = found.groupBy("phrase").agg(F.min("seen").alias("low"), F.max("seen").alias("high")).where("low < high or low % 2 = 1").select("phrase")
+    shared = found.join(shared, "phrase").select(F.expr("seen div 2").alias("block"), "phrase")
+    runs = of_block.cogroup(shared.groupBy("block")).applyInArrow(candidates, "key long, check int, first long, more long")
+    runs = runs.where("key is not null and check is not null and first is not null and more is not null").repartition("key", "check")
+    runs = runs.withColumn("last", F.col("first") + F.col("more"))
     owners = runs.groupBy("key", "check").agg(F.min("first").alias("owner"), F.max("last").alias("latest")).where("owner < latest")
-    repeated = runs.join(owners, ["key", "check"]).where("last > owner").select("block", "key", "check", "owner")
+    late = runs.join(owners, ["key", "check"]).where("coalesce(last > owner, false)")
+    repeated = late.select(block_of(F.col("last")), "key", "check", "owner")
     kept = of_block.cogroup(repeated.groupBy("block")).applyInArrow(
         cut, f"held {texts.schema['held'].dataType.simpleString()}, text string, n_words long, n_removed long"
     )
