@@ -29,7 +29,7 @@ from marquee.operators.loads import (
 from marquee.operators.ranking import latest_per_key
 from marquee.plans.warehouse import STAGING_WATCH_EVENTS_SQL, WATCH_COLUMNS, redelivery_order, stage_watch_events
 from marquee.session import scratch_path
-from marquee.sources.tables import read_table
+from marquee.sources.tables import has_rows_at, read_table
 
 # --------------------------------------------------------------------------- daily gated load
 
@@ -178,7 +178,7 @@ def load_alerts(health: DataFrame) -> DataFrame:
 
 def assert_no_p1(health: DataFrame) -> None:
     """Fail the run when any day is graded P1."""
-    bad = health.where(F.col("severity") == "P1").select("load_date").limit(20).collect()
+    bad = health.where(F.col("severity") == "P1").select("load_date").orderBy("load_date").collect()
     if bad:
         raise RuntimeError(f"P1 volume anomaly on {[r[0].isoformat() for r in bad]}")
 
@@ -249,11 +249,7 @@ def run_subscription_sync(events: DataFrame, table_path: str) -> dict:
     The table itself is the set of loaded ids, so a rerun (or a rerun after a stop) loads nothing twice.
     """
     spark = events.sparkSession
-    loaded = None
-    try:
-        loaded = spark.read.parquet(table_path)
-    except Exception:
-        loaded = None
+    loaded = spark.read.parquet(table_path) if has_rows_at(spark, table_path) else None
     rows, counts = sync_batch(events, loaded)
     result = counts.first().asDict()
     if result["loaded"]:
@@ -538,19 +534,18 @@ def watch_incremental_load(spark: SparkSession, base_dir: str, mark=None) -> Dat
 
 
 def run_incremental_load(spark: SparkSession, source: DataFrame, target_path: str, state_path: str) -> dict:
-    """Extract rows past the stored mark, append them to ``target_path``, then store the new mark.
+    """Extract rows past the stored mark into ``target_path``, then store the new mark.
 
-    The mark is written only after the rows are, so a stop between the two repeats the extract of one
-    batch at most; a stop before the write loses nothing.
+    A batch is the partition ``after``, named by the mark it starts from (microseconds, 0 on the first run). After a
+    stop between the two writes, the next run starts from the same mark and replaces that partition, so no row is
+    lost or loaded twice.
     """
-    try:
-        mark = spark.read.parquet(state_path).agg(F.max("mark")).first()[0]
-    except Exception:
-        mark = None
+    mark = spark.read.parquet(state_path).agg(F.max("mark")).first()[0] if has_rows_at(spark, state_path) else None
     batch = after_mark(source, "received_at", mark)
     new_mark = next_mark(batch, "received_at", mark)
     if new_mark != mark:
-        batch.where(F.col("received_at") <= F.lit(new_mark)).write.mode("append").parquet(target_path)
+        label = spark.range(1).select(F.unix_micros(F.lit(mark).cast("timestamp"))).first()[0] if mark else 0
+        batch.where(F.col("received_at") <= F.lit(new_mark)).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/after={label}")
         spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("append").parquet(state_path)
     return {"previous_mark": mark, "mark": new_mark}
 

@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: Sequence[
     return df
 
 
+def has_rows_at(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left Parquet files in ``path``; faults of the storage are raised."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*.parquet")
+    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
+    return found is not None and len(found) > 0
+
+
 def register_views(spark: SparkSession, base_dir: str, names: Sequence[str]) -> None:
     """Expose raw tables as temporary views under their own names, for SQL users."""
     for name in names:

@@ -35,15 +35,15 @@ def test_kmeans_is_a_fixed_point(spark):
     assert min(c for _, c in inertias) > 0
 
 
-def test_factorisation_beats_global_mean(spark):
+def test_factorisation_beats_global_mean(spark, tmp_path):
     from marquee.plans import recommend
 
-    pdf = recommend.rating_factorisation(spark, data_dir("sf0.01")).toPandas()
+    pdf = recommend.rating_factorisation(spark, data_dir("sf0.01"), model_dir=f"{tmp_path}/model").toPandas()
     assert len(pdf) > 0 and pdf["predicted"].between(1, 5).all()
-    ratings = spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet")
-    rmse = float(np.sqrt(((pdf["predicted"] - pdf["stars"]) ** 2).mean()))
-    base = float(np.sqrt(((pdf["stars"] - pdf["stars"].mean()) ** 2).mean()))
-    assert rmse < base * 1.15
+    errors = spark.read.parquet(f"{tmp_path}/model/errors").first()
+    assert errors["rmse"] == pytest.approx(float(np.sqrt(((pdf["predicted"] - pdf["stars"]) ** 2).mean())))
+    assert errors["rmse"] < errors["mean_rmse"]
+    assert len(spark.read.parquet(f"{tmp_path}/model/users").first()["features"]) == 10
 
 
 def test_cell_search_probing_every_cell_is_exact(spark):
