@@ -18,7 +18,7 @@ from marquee.sources.tables import read_table
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the classifier, fitted to the labelled ones, does not reject."""
     labels = read_table(spark, base_dir, "labels", ["doc_id", "quality"])
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     return docs.where(quality.quality_score(model, F.col("text")) >= quality.GOOD)
 
 

@@ -53,7 +53,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, base_dir, "labels", ["doc_id", "quality"])
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = quality.fit_quality(docs.join(labels.where(~held_out), "doc_id"))
+    model = quality.fit_quality(docs, labels.where(~held_out))
     scores = docs.withColumn("score", quality.quality_score(model, F.col("text")))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
 

@@ -110,8 +110,8 @@ def fit_attention(features: np.ndarray, first: np.ndarray, labels: np.ndarray, s
     return model
 
 
-def fit_quality(labelled: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000, sample_passages: int = 48) -> AttentionModel | float:
-    """Learn from up to ``sample_rows`` labelled documents, chosen by the hash of their id.
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000, sample_passages: int = 48) -> AttentionModel | float:
+    """Learn from the documents of up to ``sample_rows`` rows of ``labels``, chosen by the hash of their id.
 
     Documents are encoded on the executors. Of a longer document, ``sample_passages`` passages spread over its
     whole length stand for it, so the driver gets a bounded number of rows. Rows without a 0 or 1 label are left out. With
@@ -127,10 +127,11 @@ def fit_quality(labelled: DataFrame, label_col: str = "quality", id_col: str = "
                 held.append(features[chosen].astype("<f4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(held)], names=["label", "passages"])
 
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.xxhash64(id_col, F.lit("quality")).alias("order"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label")
-    )
-    sample = rows.orderBy("order", "text", "label").limit(sample_rows).drop("order").mapInArrow(encode, "label double, passages binary").collect()
+    chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("_id", F.lit("quality")), "_id", "label").limit(sample_rows))  # a bounded table
+    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).join(chosen, "_id")
+    sample = rows.select("label", "text").mapInArrow(encode, "label double, passages binary").collect()
+    sample.sort(key=lambda r: (r["label"], bytes(r["passages"])))
     labels = np.array([r["label"] for r in sample])
     if len(set(labels.tolist())) < 2:
         return float(labels[0]) if len(labels) else 0.5

@@ -59,13 +59,13 @@ def test_quality_of_new_documents(spark):
         text = made_up(rnd, "aa", rnd.choice([30, 200, 900]))
         rows.append((i, text if good else text.upper().replace(" ", " | "), int(good)))
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality(table.where("doc_id < 200"))
+    model = quality.fit_quality(table.select("doc_id", "text"), table.where("doc_id < 200"))
     scored = documents(spark, [t for _, t, _ in rows] + ODD).withColumn("score", quality.quality_score(model, F.col("text"))).collect()
     got = {r["doc_id"]: r["score"] for r in scored}
     assert all(0 <= s <= 1 for s in got.values()) and len(got) == 400 + len(ODD)
     assert np.mean([(got[i] >= quality.GOOD) == bool(good) for i, _, good in rows[200:]]) > 0.97
-    assert quality.fit_quality(table.where("quality = 1")) == 1.0
-    assert quality.fit_quality(table.where("false")) == 0.5
+    assert quality.fit_quality(table.select("doc_id", "text"), table.where("quality = 1")) == 1.0
+    assert quality.fit_quality(table.select("doc_id", "text"), table.where("false")) == 0.5
     assert table.where("false").select(quality.quality_score(model, F.col("text"))).count() == 0
 
 
