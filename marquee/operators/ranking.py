@@ -43,9 +43,10 @@ def split_keys(df: DataFrame, order: Sequence[str], ranges: int | None = None) -
     """Up to ``ranges - 1`` rows of ``order`` columns that cut the table into similar ranges.
 
     They come from a small sample, chosen by hash. Only the balance of the ranges depends on it: ``bucket_of``
-    compares every row with these fixed values. Default: as many ranges as shuffle partitions, 512 at most.
+    compares every row with these fixed values. Default: eight ranges a shuffle partition, so that hashing spreads
+    them evenly, and 512 at most.
     """
-    ranges = min(ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 512)
+    ranges = min(ranges or 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 512)
     keys = df.select(*order)
     sample = keys.orderBy(F.xxhash64(*order), *order).limit(ranges * 20).distinct().orderBy(*order).collect()
     step = len(sample) / ranges
