@@ -2,7 +2,7 @@
 
 The job looks for runs of 13 words, but ships few of them. From every run one five-word phrase is chosen by its
 hash, the same in every document, and only phrases that occur in several documents lead to the runs around them.
-Those runs are counted by 128-bit keys (a 64-bit and a 32-bit hash) to find each one's first document. Documents
+Those runs are counted by 96-bit keys (a 64-bit and a 32-bit hash) to find each one's first document. Documents
 lie in blocks of a few megabytes; a block gets one row for a phrase or run however many of its documents hold
 it, so a passage in a third of all documents makes as many rows as there are blocks. At last, each block compiles
 its confirmed passages into an Aho-Corasick automaton and streams its documents through it to find every
