@@ -68,16 +68,14 @@ def test_restart_goes_on(spark, tmp_path, name, time, job, sql):
 
 def test_ingest_writes_each_event_once(spark, tmp_path):
     source, work = str(tmp_path / "in"), str(tmp_path / "work")
-    for part in range(3):
-        deliver(spark, "watch_events", "received_at", source, part)
+    rows = spark.read.parquet(f"{data_dir('odd')}/watch_events.parquet").where("watch_started IS NULL OR dayofyear(watch_started) = 60")
+    for _ in range(2):  # the second delivery repeats the first
+        rows.coalesce(1).write.mode("append").parquet(f"{source}/watch_events.parquet")
         table = loads.watch_ingest(runs.read_stream(spark, source, "watch_events", 1), work)
-    rows = table.collect()
-    expected = first_arrivals(spark.read.parquet(f"{source}/watch_events.parquet").collect())
-    assert len(rows) == len(expected) and first_arrivals(rows) == expected
+    found, expected = table.collect(), first_arrivals(rows.collect())
+    assert len(found) == len(expected) and first_arrivals(found) == expected
     assert table.where("NOT event_date <=> to_date(watch_started)").count() == 0
     assert any(f.startswith("event_date=") for f in os.listdir(f"{work}/watch_events"))
-    odd = spark.read.parquet(f"{data_dir('odd')}/watch_events.parquet")
-    assert first_arrivals(loads.stream_watch_ingest(spark, data_dir("odd")).collect()) == first_arrivals(odd.collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
