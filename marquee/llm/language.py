@@ -140,9 +140,13 @@ def fit_languages(
     language or a word are left out; without any row there is no model.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(id_col, F.lit("language")).alias("order"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.shiftrightunsigned(F.xxhash64(id_col, F.lit("language")), 1).alias("order"), F.col(text_col).alias("text")
     )
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))).where(F.col("rank") <= rows_per_language)
+    # Only hashes below a language's threshold are ranked: about twice the rows wanted, however large the table is.
+    share = F.least(F.lit(1.0), F.lit(2.0 * rows_per_language) / F.count("*"))
+    below = F.broadcast(rows.groupBy("lang").agg((share * 2.0**63).alias("below")))  # a row a language, as the model has
+    near = rows.join(below, "lang").where(F.col("order") <= F.col("below"))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))).where(F.col("rank") <= rows_per_language)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
