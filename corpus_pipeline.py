@@ -44,8 +44,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, SEQUENCE_TOKENS).drop("ids"), SEQUENCE_TOKENS)
+    """The token ids of every piece of every document, and their place in sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import corpus_pipeline as pipeline
+from tests.llm.samples import documents, sample_texts
 from tests.llm.test_models import made_up
 
 
@@ -35,3 +37,8 @@ def test_stages(spark, tmp_path):
     assert all(r["n_chars"] == len(r["text"]) for r in cut) and len(cut) == len(single)
     assert 0 < len(mixed) and {r["doc_id"] for r in packed} == {r["doc_id"] for r in mixed}
     assert pipeline.run(spark, str(tmp_path)).count() == len(packed)
+
+
+def test_packed_sequences_hold_their_token_ids(spark, tmp_path):
+    rows = pipeline.pack_sequences(spark, documents(spark, sample_texts(20)), str(tmp_path)).collect()
+    assert rows and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
