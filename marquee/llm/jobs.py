@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, licenses, mixing, nearest, packing, passages, quality, simhash, spots, urls
-from marquee.llm.words import GAP
+from marquee.llm import archive, filter_audit, language, licenses, mixing, nearest, packing, passages, periods, quality, simhash, spots, urls
+from marquee.llm.words import GAP, WORD
+from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -64,16 +65,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest.top_matches(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0).withColumnRenamed("id", "vec_id")
 
 
-def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's fingerprint, and its likeness to the next document and to a mix of the two.
-
-    The mix keeps a document's first half; the start of the next document takes the place of the second.
-    """
-    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = spots.with_next_text(docs).withColumn("edited", edited)
-    found = rows.select(
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Every document's fingerprint, and its likeness to those of its ``edited`` text and of the ``next_text``."""
+    found = texts.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         *[spots.chains(F.col(c)).alias(name) for c, name in (("text", "own"), ("edited", "other"), ("next_text", "next"))],
     )
@@ -100,3 +94,45 @@ URL_RULES = (
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether every page's address is allowed, and by which rule."""
     return urls.judge_urls(read_table(spark, base_dir, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove in each source, in all 120 orders of running them.
+
+    A: few words; B: few different words; C: many capitals; D: markup or currency signs; E: copies of an earlier text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "source", "text"]).withColumn("text", text)
+    words = docs.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    failed = filter_audit.failed_filters({
+        "A": F.size("words") < 50,
+        "B": 100 * F.size(F.array_distinct("words")) < 65 * F.size("words"),
+        "C": 100 * F.char_length(F.regexp_replace("text", "[^A-Z]+", "")) > 5 * F.char_length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    })
+    marks = read_table(spark, base_dir, "labels", ["doc_id", "quality", "toxic"]).groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    masks = words.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), failed.alias("failed"), F.unhex(F.sha2("text", 256)).alias("text_key"))
+    marked = masks.join(marks, "doc_id", "left").fillna(False, ["good", "toxic"])
+    failures = filter_audit.count_failures(marked, copies=1 << 4, flags=["good", "toxic"])
+    return filter_audit.audit_orders(failures, "ABCDE", ["good", "toxic"])
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and digests of all its runs and of its text without the repeats."""
+    found = periods.collapse_runs(docs, least=12)
+    best = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def archived_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus, read back from a compressed token archive."""
+    path = scratch_path(spark, "token-archive")
+    archive.write_archive(read_table(spark, base_dir, "documents", ["doc_id", "text"]), path)
+    return archive.read_archive(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -3,7 +3,7 @@
 The tokenizer's split pattern never lets a token cross from a word into the white space after it, and gives a
 single space before a word to that word. So a text's ids are those of its words (with or without that space)
 and of the white space left between them, and each different word of a batch is encoded once. Texts with white
-space beyond ASCII are encoded whole.
+space beyond ASCII, or with a special token's string, are encoded whole.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import tiktoken
 from marquee.llm.words import Words, different, find_words, hash_spans, text_buffer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 _SPACED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,7 +30,7 @@ class WordEncoder:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.spaced = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.newline = ranks[b"\n"]
@@ -59,7 +60,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text's ids begin and end."""
-        odd = odd_space(*text_buffer(column))
+        odd = np.union1d(odd_space(*text_buffer(column)), _special(column))
         if len(odd):
             whole = np.zeros(len(column), dtype=bool)
             whole[odd] = True
@@ -95,7 +96,7 @@ class WordEncoder:
         """Put in the ids of the texts ``odd``, encoded whole."""
         parts = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
         for i in odd.tolist():
-            parts[i] = np.array(self.bpe.encode_ordinary(column[i].as_py()), dtype=np.uint32)
+            parts[i] = np.array(self.bpe.encode(column[i].as_py(), allowed_special="all"), dtype=np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int64)
 
 
@@ -122,6 +123,12 @@ def _gaps(words: Words, spaced: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return at[order], to[order], text[order]
 
 
+def _special(column: pa.Array) -> np.ndarray:
+    """Texts with the string of a special token."""
+    found = [pc.fill_null(pc.match_substring(column, name), False).to_numpy(zero_copy_only=False) for name in SPECIAL]
+    return np.flatnonzero(np.any(found, axis=0))
+
+
 def odd_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Texts that may hold white space other than the ASCII characters that end words."""
     size = int(offsets[-1])

@@ -18,9 +18,7 @@ from tests.llm.samples import documents, sample_texts
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
-    return own
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_word_ids_make_up_the_text_ids(tokenizer):
