@@ -4,8 +4,8 @@ An archive is a folder of three Parquet tables. ``frequencies`` holds how often
 scaled to a power of two; all data shares it. ``frames`` holds whole documents in ascending order of their ids, about
 65,000 tokens a row, as a byte string. ``parts`` tells how many tokens precede each writer's frames.
 
-A frame consists of blocks of up to 32,768 tokens, coded by a range asymmetric numeral system. Each block is independent
-of all others and interleaves 16 coders, which take turns. After every 8,192 tokens the states of the coders and the
+A frame consists of blocks of up to 16,384 tokens, coded by a range asymmetric numeral system. Each block is independent
+of all others and interleaves 32 coders, which take turns. After every 8,192 tokens the states of the coders and the
 place in the block's words are noted, so that reading can start there too: all such stretches of a frame are decoded
 side by side. A checksum of each block's ids finds damage.
 """
@@ -22,17 +22,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.packing import token_pieces
+from marquee.llm.tokens import rank_file, word_encoder
+from marquee.llm.words import slices
 from marquee.session import scratch_path
 
 BITS = 20  # frequencies add up to 2**BITS
-LANES = 16
-EVERY = 512  # steps of all lanes between two noted states
-BLOCK = 4 * EVERY * LANES
+LANES = 32
+EVERY = 256  # steps of all lanes between two noted states
+BLOCK = 2 * EVERY * LANES
 FRAME = 1 << 16
-AT_ONCE = 1 << 20  # tokens that a task codes together
+AT_ONCE = 1 << 21  # tokens that a task codes together
 LEAST = np.uint64(1 << 32)
 HALF, SCALE = np.uint64(32), np.uint64(BITS)
+IDS = np.dtype("<u2")  # between the steps of writing; vocabularies have at most 65,536 tokens
 HEAD = np.dtype([("tokens", "<u4"), ("words", "<u4"), ("crc32", "<u4")])
 
 
@@ -131,17 +133,42 @@ class Coder:
         return ids
 
 
+def token_ids(docs: DataFrame, end_id: int, id_col: str, text_col: str, tokenizer_dir: str | None) -> DataFrame:
+    """``doc_id, ids``: every document's token ids and ``end_id``, in two bytes each."""
+    path = rank_file(tokenizer_dir)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(path)
+        for batch in slices(batches, "text"):
+            ids, bounds = encoder.encode(batch.column("text"))
+            closed = np.insert(ids, bounds[1:], np.uint32(end_id)).astype(IDS)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binary(closed, bounds + np.arange(len(bounds)))], names=["doc_id", "ids"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(encode, f"doc_id {id_type}, ids binary")
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values[bounds[i]:bounds[i + 1]]`` for every i."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column that ``_binary`` made, and where each row's begin and end."""
+    if not len(column):
+        return np.zeros(0, IDS), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
+    return np.frombuffer(data, IDS, (bounds[-1] - bounds[0]) // IDS.itemsize, bounds[0]), (bounds - bounds[0]) // IDS.itemsize
+
+
 def token_counts(tokens: DataFrame) -> DataFrame:
     """How often each token id occurs in the column ``ids``: ``token, count``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+        total = np.zeros(1 << 8 * IDS.itemsize, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(own) > len(total):
-                    total = np.pad(total, (0, len(own) - len(total)))
-                total[: len(own)] += own
+            total += np.bincount(_values(batch.column("ids"))[0], minlength=len(total))
         token = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(total[token])], names=["token", "count"])
 
@@ -157,7 +184,7 @@ def write_archive(docs: DataFrame, path: str, end_id: int = 2, id_col: str = "do
     """
     spark = docs.sparkSession
     scratch = scratch_path(spark, "token-ids")
-    token_pieces(docs, 1 << 62, id_col, text_col, tokenizer_dir, end_id).select("doc_id", "ids").write.parquet(scratch)
+    token_ids(docs, end_id, id_col, text_col, tokenizer_dir).write.parquet(scratch)
     tokens = spark.read.parquet(scratch)
     counted = token_counts(tokens).toPandas()  # a row for each token of the vocabulary at most
     counts = np.zeros(int(counted["token"].max()) + 1 if len(counted) else 1, np.int64)
@@ -204,9 +231,10 @@ def _groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[tuple
     """Documents as (id as an Arrow scalar, token ids), in groups of about ``most`` tokens."""
     group, held = [], 0
     for batch in batches:
-        for doc_id, ids in zip(batch.column("doc_id"), batch.column("ids")):
-            group.append((doc_id, np.frombuffer(ids.as_buffer(), "<u4")))
-            held += len(group[-1][1])
+        ids, bounds = _values(batch.column("ids"))
+        for doc_id, a, b in zip(batch.column("doc_id"), bounds.tolist(), bounds[1:].tolist()):
+            group.append((doc_id, ids[a:b]))
+            held += b - a
             if held >= most:
                 yield group
                 group, held = [], 0
@@ -239,8 +267,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 first = frames.column("first").to_numpy()  # of each frame, in the corpus
                 inside = np.cumsum(frames.column("n_tokens").to_numpy()) - frames.column("n_tokens").to_numpy()
                 moved = np.repeat(first - inside, pc.list_value_length(frames.column("lengths")).to_numpy())
-                bounds = np.concatenate([[0], 4 * ends]).astype(np.int32)
-                raw = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+                raw = _binary(ids.astype("<u4"), np.concatenate([[0], ends]))
                 yield pa.RecordBatch.from_arrays(
                     [frames.column("doc_ids").flatten(), pa.array(ends - lengths + moved), pa.array(lengths), raw], names=["doc_id", "start", "n_tokens", "ids"]
                 )

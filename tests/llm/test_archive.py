@@ -20,11 +20,11 @@ def test_blocks_come_back():
     frequencies = archive.scale_counts(counts)
     assert frequencies.sum() == 1 << archive.BITS and ((frequencies > 0) == (counts > 0)).all()
     coder = archive.Coder(frequencies)
-    blocks = [ids[a:b] for a, b in ((0, 1), (0, 16), (1, 18), (0, 8192), (3, 8196), (0, 32768), (40_000, 70_001), (5, 5 + 20_000))]
+    blocks = [ids[a:b] for a, b in ((0, 1), (0, 16), (1, 18), (0, 8192), (3, 8196), (0, 16384), (40_000, 56_001), (5, 5 + 10_000))]
     coded = coder.encode(blocks)
     assert (coder.decode([b"".join(coded[:3]), b"".join(coded[3:])]) == np.concatenate(blocks)).all()
     entropy = -(counts[counts > 0] / len(ids) * np.log2(counts[counts > 0] / len(ids))).sum()
-    assert 8 * len(coded[5]) < 1.03 * 32768 * entropy
+    assert 8 * len(coded[5]) < 1.04 * 16384 * entropy
     # One byte changed on purpose: the checksum tells.
     for at in (9, len(coded[5]) // 2):
         damaged = bytearray(coded[5])
