@@ -16,7 +16,7 @@ from marquee.session import build_session
 TABLES = [
     "users", "movies", "watch_events", "ratings", "subscriptions", "billing_events", "raw_orders",
     "support_tickets", "legacy_customers", "order_changes", "assistant_log", "fx_rates", "embeddings",
-    "conversations",
+    "conversations", "events", "movies_next", "eval_answers", "chat_exchanges", "query_rewrites",
 ]
 
 
