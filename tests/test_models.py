@@ -74,3 +74,18 @@ def test_pca_matches_numpy(spark):
         c = vecs[:, j] if vecs[np.argmax(np.abs(vecs[:, j])), j] > 0 else -vecs[:, j]
         assert np.allclose(got[f"pc{j + 1}"].to_numpy(), xc @ c, atol=1e-6)
     assert got["explained1"].iloc[0] == pytest.approx(vals[0] / vals.sum())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cell_search_reaches_its_recall_with_few_probes(spark, folder, tmp_path):
+    from marquee.plans import vectors
+
+    base = data_dir(folder)
+    approx = vectors.embedding_knn_approximate(spark, base, target=str(tmp_path)).cache()
+    report = spark.read.parquet(f"{tmp_path}/report").first()
+    assert report["probes"] < report["cells"]
+    exact = vectors.embedding_knn(spark, base).select("vec_id", "neighbour_id", F.col("similarity").alias("expected"))
+    assert vectors.knn_recall(approx, exact).first()["mean_recall"] >= 0.90
+    every = vectors.embedding_knn(spark, base, k=10**6).select("vec_id", "neighbour_id", F.col("similarity").alias("expected"))
+    joined = approx.join(every, ["vec_id", "neighbour_id"])
+    assert joined.count() == approx.count() and joined.where("abs(similarity - expected) > 1e-6").count() == 0

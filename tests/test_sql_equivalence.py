@@ -190,6 +190,7 @@ RECOMMEND_CASES = [
     ("rec_popular_titles", rc.rec_popular_titles, rc.REC_POPULAR_TITLES_SQL),
     ("rec_holdout_metrics", rc.rec_holdout_metrics, rc.REC_HOLDOUT_METRICS_SQL),
     ("rec_user_neighbours", rc.rec_user_neighbours, rc.REC_USER_NEIGHBOURS_SQL),
+    ("rec_hybrid", rc.rec_hybrid, rc.REC_HYBRID_SQL),
 ]
 
 
