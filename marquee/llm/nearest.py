@@ -4,7 +4,7 @@ Cut two vectors into equal segments. With segment means m and deviations s, thei
 sum of ``width * ((m - m')^2 + (s - s')^2)``, so their inner product is at most the sum of
 ``width * (m * m' + s * s')``. Few wide segments give a loose bound cheaply, more narrow ones a closer bound. Pairs
 go through the levels from coarse to fine; only those that can still beat a query's k-th best score are
-multiplied out.
+multiplied out. While many pairs of a tile are left, all of it goes through one matrix product; later each pair by itself.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root
 
-LEVELS = (4, 16)  # segments
+LEVELS = (4, 16, 32)  # segments
+FEW = 1 / 16  # share of a tile from which on pairs are taken one by one
 EXACT = 2**53  # doubles hold integers up to here
 
 
@@ -47,6 +48,11 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([parts.mean(2), parts.std(2)], 1) * np.sqrt(width)
 
 
+def _products(left: np.ndarray, right: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Inner products of the rows ``left[q]`` and ``right[r]``."""
+    return np.concatenate([np.zeros(0, left.dtype), *[np.einsum("pd,pd->p", left[q[i : i + 65536]], right[r[i : i + 65536]]) for i in range(0, len(q), 65536)]])
+
+
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best rows of one block, ties to smaller ids: the query's number, the row's and the score.
 
@@ -57,27 +63,37 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     largest = int(max(np.abs(queries).max(initial=0), np.abs(rows).max(initial=0)))
     kind = np.float64 if largest * largest * max(1, rows.shape[1]) < EXACT else np.int64
     left, right = queries.astype(kind), rows.astype(kind)
-    bounds = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in LEVELS if 2 * s < rows.shape[1]]
+    bounds = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in LEVELS if 2 * s <= rows.shape[1]]
     slack = 1e-9 * (1.0 + float(largest) ** 2 * rows.shape[1])
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for a in range(0, len(queries), 128):
         own = np.arange(a, min(a + 128, len(queries)))
-        open_pairs = ids[None, :] != query_ids[own, None]
+        live, pairs = ids[None, :] != query_ids[own, None], None
         if bounds and len(rows) > 4 * k:
-            coarse = np.where(open_pairs, bounds[0][0][own] @ bounds[0][1].T, -np.inf)
+            coarse = np.where(live, bounds[0][0][own] @ bounds[0][1].T, -np.inf)
             # The rows that look best give each query a score that its k-th best can't fall below.
             first = np.argpartition(-coarse, 2 * k, axis=1)[:, : 2 * k]
             scores = np.einsum("qrd,qd->qr", right[first], left[own])
-            scores = np.where(np.take_along_axis(open_pairs, first, 1), scores.astype(np.float64), -np.inf)
-            least = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-            q, r = np.nonzero(coarse >= least[:, None] - slack)
+            scores = np.where(np.take_along_axis(live, first, 1), scores.astype(np.float64), -np.inf)
+            least = -np.partition(-scores, k - 1, axis=1)[:, k - 1] - slack
+            live &= coarse >= least[:, None]
             for mine, theirs in bounds[1:]:
-                close = np.concatenate([np.einsum("pd,pd->p", mine[own[q[i : i + 65536]]], theirs[r[i : i + 65536]]) for i in range(0, len(q), 65536)] or [np.zeros(0)])
-                kept = close >= least[q] - slack
-                q, r = q[kept], r[kept]
+                if pairs is None and live.mean() < FEW:
+                    pairs = np.nonzero(live)
+                if pairs is None:
+                    live &= mine[own] @ theirs.T >= least[:, None]
+                else:
+                    kept = _products(mine[own], theirs, *pairs) >= least[pairs[0]]
+                    pairs = pairs[0][kept], pairs[1][kept]
+        if pairs is None:
+            every = np.where(live, (left[own] @ right.T).astype(np.float64), -np.inf) if kind is np.float64 else None
+            if every is not None and k < every.shape[1]:
+                live &= every >= -np.partition(-every, k - 1, axis=1)[:, k - 1 : k]
+            q, r = np.nonzero(live)
+            score = (_products(left[own], right, q, r) if every is None else every[q, r]).astype(np.int64)
         else:
-            q, r = np.nonzero(open_pairs)
-        score = np.concatenate([np.einsum("pd,pd->p", left[own[q[i : i + 65536]]], right[r[i : i + 65536]]) for i in range(0, len(q), 65536)] or [np.zeros(0)]).astype(np.int64)
+            q, r = pairs
+            score = _products(left[own], right, q, r).astype(np.int64)
         best = np.lexsort((r, -score, q))
         q, r, score = q[best], r[best], score[best]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
