@@ -172,10 +172,11 @@ def without(words: Words, gone: np.ndarray) -> pa.Array:
     """The texts less the words marked ``gone`` and the white space after each."""
     size = int(words.offsets[-1])
     after = np.minimum(np.append(words.start[1:], size), words.offsets[words.text + 1])
-    edges = np.zeros(size + 1, np.int64)
+    edges = np.zeros(size + 1, np.int8)  # one byte for each of the texts: the largest arrays of a task
     np.add.at(edges, words.start[gone], 1)
     np.add.at(edges, after[gone], -1)
-    keep = np.cumsum(edges[:-1]) == 0
-    offsets = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
+    keep = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    lost = np.concatenate([[0], np.cumsum((after - words.start) * gone)])[words.first_of_text()]
+    offsets = words.offsets - lost
     data = words.data[:size][keep].tobytes()
     return pa.LargeStringArray.from_buffers(len(words.offsets) - 1, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data)).cast(pa.string())

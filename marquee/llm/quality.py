@@ -21,6 +21,7 @@ from marquee.llm.words import different, find_words, hash_spans, slices
 PASSAGE = 64  # words
 GOOD = 0.3  # documents with at least this score are worth keeping
 SHAPES = 6
+AT_ONCE = 1 << 20  # bytes of text that a task encodes together
 
 
 def encode_passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,21 +111,18 @@ def fit_attention(features: np.ndarray, first: np.ndarray, labels: np.ndarray, s
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000, sample_passages: int = 48) -> AttentionModel | float:
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000) -> AttentionModel | float:
     """Learn from the documents of up to ``sample_rows`` rows of ``labels``, chosen by the hash of their id.
 
-    Documents are encoded on the executors. Of a longer document, ``sample_passages`` passages spread over its
-    whole length stand for it, so the driver gets a bounded number of rows. Rows without a 0 or 1 label are left out. With
-    fewer than two classes there is nothing to learn: the result is then the only label, or 0.5 without any.
+    Documents are encoded on the executors, every passage of them. Rows without a 0 or 1 label are left out; a document with
+    several labels counts with each. With fewer than two classes there is nothing to learn: the result is then the only
+    label, or 0.5 without any.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", AT_ONCE):
             features, first = encode_passages(batch.column("text"))
-            held = []
-            for a, b in zip(first, first[1:]):
-                chosen = np.unique(np.linspace(a, b - 1, min(b - a, sample_passages)).astype(np.int64))
-                held.append(features[chosen].astype("<f4").tobytes())
+            held = [features[a:b].astype("<f4").tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(held)], names=["label", "passages"])
 
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
@@ -146,7 +144,7 @@ def quality_score(model: AttentionModel | float, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], "text")
+        parts = slices([pa.record_batch({"text": texts})], "text", AT_ONCE)
         return pa.array(np.concatenate([np.zeros(0), *[model.forward(*encode_passages(part.column("text")))["score"] for part in parts]]), pa.float64())
 
     return score(F.coalesce(text, F.lit("")))
