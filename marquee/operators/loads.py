@@ -1,14 +1,14 @@
 """Load operators: validated splits, idempotent upserts, incremental extraction, change-log application.
 
-Parquet has no ``MERGE``; every load here computes the new table as a DataFrame and writes it as a new
-snapshot (or replaces whole partitions), so a rerun converges to the same table.
+Parquet has no ``MERGE``; every load here computes the new table as a DataFrame, which ``sources.versions`` publishes, so a
+rerun converges to the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import latest_per_key
@@ -53,37 +53,6 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return latest_per_key(both, keys, order)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> str:
-    """Write a complete new version of a table to a fresh path and return it; readers switch to it afterwards."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions of the table stay untouched."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def clear_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> None:
-    """Remove partitions this table owns for days that became empty (a dynamic overwrite cannot)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    for v in values:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}={v}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-
-
 # --------------------------------------------------------------------------- change logs
 
 CDC_OPS = ("insert", "update", "delete")

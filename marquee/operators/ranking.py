@@ -46,7 +46,9 @@ def split_keys(df: DataFrame, order: Sequence[str], ranges: int | None = None) -
     compares every row with these fixed values. Default: eight ranges a shuffle partition, so that hashing spreads
     them evenly, and 512 at most.
     """
-    ranges = min(ranges or 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 512)
+    ranges = ranges or min(8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 512)
+    if ranges == 1:
+        return []
     keys = df.select(*order)
     sample = keys.orderBy(F.xxhash64(*order), *order).limit(ranges * 20).distinct().orderBy(*order).collect()
     step = len(sample) / ranges
@@ -67,13 +69,22 @@ def bucket_of(order: Sequence[str], keys: Sequence[tuple]) -> Column:
     return among(0, len(keys))
 
 
+def ranges_for(df: DataFrame, each: int = 200_000) -> int:
+    """How many ranges to deal a table into: one if a task can sort it at once, else enough for all tasks and its size."""
+    rows = df.count()
+    return 1 if rows <= each else min(max(8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // (10 * each)), 2048)
+
+
 def dense_number(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number rows 1, 2, 3... in ascending ``order`` without a single-task window.
+    """Number rows 1, 2, 3... in ascending ``order``; only a small table is numbered by one task.
 
     Rows are dealt into ranges by fixed split keys, numbered inside their range, and moved up by the number of
     rows in the ranges before. Rows that are equal in ``order`` get neighbouring numbers.
     """
-    dealt = df.withColumn("_range", bucket_of(order, split_keys(df, order)))
+    ranges = ranges_for(df)
+    if ranges == 1:
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + (start - 1)).cast("long"))
+    dealt = df.withColumn("_range", bucket_of(order, split_keys(df, order, ranges)))
     counts = {r["_range"]: r["count"] for r in dealt.groupBy("_range").count().collect()}
     before, total = [], start - 1
     for k in range(max(counts, default=0) + 1):

@@ -11,7 +11,9 @@ from marquee.functions.labels import country_code, genre_label, plan_label, utc_
 from marquee.operators.ordered import exact_quantiles, rank_auc
 from marquee.operators.ranking import dense_number, latest_per_key, top_k_per_group
 from marquee.plans.ingest import convert_to_sgd
+from marquee.session import scratch_path
 from marquee.sources.tables import read_table
+from marquee.sources.versions import publish
 
 AS_OF = "2027-01-01"
 
@@ -359,8 +361,11 @@ SELECT feature, f_statistic, CAST(row_number() OVER (ORDER BY f_statistic DESC N
 """
 
 
-def retention_targets(spark: SparkSession, base_dir: str, threshold: float = 0.85) -> DataFrame:
-    """Active subscribers at or above the risk threshold, with mean minutes, idle days, top genre and plan."""
+def retention_targets(spark: SparkSession, base_dir: str, threshold: float = 0.85, target: str | None = None) -> DataFrame:
+    """Active subscribers at or above the risk threshold, with mean minutes, idle days, top genre and plan.
+
+    The list is published at ``target`` for the campaign tool.
+    """
     scored = _scored(spark, base_dir).where(~F.col("churned") & (F.col("score") >= threshold))
     events = read_table(spark, base_dir, "watch_events", ["user_id", "movie_id"])
     movies = read_table(spark, base_dir, "movies", ["movie_id", "genre"])
@@ -371,10 +376,11 @@ def retention_targets(spark: SparkSession, base_dir: str, threshold: float = 0.8
     top = top_k_per_group(per_genre, ["user_id"], [F.col("n").desc(), F.col("genre").asc()], 1, rank_col="_r").select(
         "user_id", F.col("genre").alias("top_genre")
     )
-    return scored.join(top, "user_id", "left").select(
+    found = scored.join(top, "user_id", "left").select(
         "user_id", "plan", "score", F.col("watch_minutes_avg").alias("avg_minutes"),
         F.col("days_since_last_watch").alias("idle_days"), "top_genre",
     )
+    return publish(spark, target or scratch_path(spark, "retention-targets"), {"targets": found})["targets"]
 
 
 RETENTION_TARGETS_SQL = _SCORE_SQL + """

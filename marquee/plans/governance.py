@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import dense_number
+from marquee.session import checkpoint_root, scratch_path
 from marquee.sources.tables import read_table
 
 USER_COLUMNS = ["user_id", "name", "email", "country", "language_pref", "plan", "signup_date", "churned"]
@@ -31,9 +32,12 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
-def users_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Content fingerprint of the accounts table for the dataset version manifest."""
-    return table_fingerprint(read_table(spark, base_dir, "users", USER_COLUMNS))
+def users_fingerprint(spark: SparkSession, base_dir: str, manifest: str | None = None, version: str = "current") -> DataFrame:
+    """Content fingerprint of the accounts table, recorded in the dataset version manifest."""
+    checkpoint_root(spark)
+    found = table_fingerprint(read_table(spark, base_dir, "users", USER_COLUMNS)).checkpoint()
+    record_manifest(found, manifest or scratch_path(spark, "dataset-manifest"), "users", version)
+    return found
 
 
 def record_manifest(fingerprint: DataFrame, manifest_path: str, dataset: str, version: str) -> None:

@@ -4,6 +4,8 @@ change-log replay, upserts, incremental extraction, exchange rates and partition
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,16 +22,15 @@ from marquee.functions.labels import (
 from marquee.operators.loads import (
     after_mark,
     apply_changes,
-    clear_partitions,
     merge_latest,
     next_mark,
-    replace_partitions,
     split_by_reason,
 )
 from marquee.operators.ranking import latest_per_key
 from marquee.plans.warehouse import STAGING_WATCH_EVENTS_SQL, WATCH_COLUMNS, redelivery_order, stage_watch_events
-from marquee.session import scratch_path
+from marquee.session import checkpoint_root, scratch_path
 from marquee.sources.tables import has_rows_at, read_table
+from marquee.sources.versions import all_versions, publish, published, versions
 
 # --------------------------------------------------------------------------- daily gated load
 
@@ -67,38 +68,50 @@ def daily_check_report(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_watch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily load of watch events: the per-day quality report that decides which days load."""
-    return daily_check_report(
-        read_table(spark, base_dir, "watch_events", ["event_id", "user_id", "watch_started", "watch_minutes", "device", "country"])
-    )
+def daily_watch_ingest(spark: SparkSession, base_dir: str, target: str | None = None, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Daily load of watch events: load the days that pass all checks into ``target``, and return the checks of each day."""
+    return run_daily_load(read_table(spark, base_dir, "watch_events"), target or scratch_path(spark, "daily-watch"), days)
 
 
-def run_daily_load(events: DataFrame, table_path: str, days: list[dt.date] | None = None) -> tuple[DataFrame, dict]:
-    """Gate and load days of viewing into a table partitioned by ``load_date``.
+def run_daily_load(events: DataFrame, target: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Gate and load days of viewing, all or those in ``days``; return the run's report, which names failed checks.
 
-    Each passing day's partition is replaced by its rows with ``session_bucket``; a failing day writes
-    nothing; a day with no rows passes and loads nothing. Rerunning a day leaves the table as one run
-    would. Returns the report and the failed checks per day (the run's error report).
+    Each passing day's rows are written with ``session_bucket``, partitioned by ``load_date``, and take the place of what an
+    earlier run has loaded for the day; ``loaded_days`` reads them. A failing day changes nothing. A day without rows
+    passes and is empty from then on. Running a day again leaves the table as one run would.
     """
-    scoped = events.withColumn("load_date", utc_date("watch_started"))
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    scoped = events.withColumn("load_date", utc_date("watch_started")).where("load_date is not null")
     if days is not None:
         scoped = scoped.where(F.col("load_date").isin(*days))
-    report = daily_check_report(scoped.drop("load_date")).cache()
-    rows = report.where(F.col("failing_rows") > 0).select("load_date", "check").collect()
-    errors: dict = {}
-    for r in rows:
-        errors.setdefault(r["load_date"], []).append(r["check"])
-    passing = report.where(F.col("day_passed")).select("load_date").distinct()
-    to_load = scoped.join(passing, "load_date", "left_semi").withColumn("session_bucket", session_bucket("watch_minutes"))
-    if to_load.take(1):
-        replace_partitions(to_load, table_path, ["load_date"])
+    report = daily_check_report(scoped.drop("load_date")).checkpoint()
+    passing = report.where("day_passed").select("load_date").distinct()
+    rows = scoped.join(F.broadcast(passing), "load_date", "left_semi").withColumn("session_bucket", session_bucket("watch_minutes"))
+    done = {r["load_date"] for r in passing.collect()}  # one row a day
     if days is not None:
-        present = {r["load_date"] for r in report.select("load_date").distinct().collect()}
-        empty = [d for d in days if d not in present]
-        clear_partitions(events.sparkSession, table_path, "load_date", empty)
-    report.unpersist()
-    return report, errors
+        done |= set(days) - {r["load_date"] for r in report.select("load_date").distinct().collect()}
+    if done:
+        folder = f"{target}/days/{uuid.uuid4().hex[:12]}"
+        rows.repartition("load_date").write.partitionBy("load_date").parquet(folder)
+        log = [(day, folder) for day in sorted(done)]
+        spark.createDataFrame(log, "load_date date, folder string").withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{target}/log")
+    errors = report.where("failing_rows > 0").select("load_date", "check", "failing_rows")
+    errors.write.parquet(f"{target}/errors/{uuid.uuid4().hex[:12]}")
+    return report
+
+
+def loaded_days(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows of all loaded days, each as its latest run left it; None before the first load."""
+    if not has_rows_at(spark, f"{target}/log"):
+        return None
+    latest = latest_per_key(spark.read.parquet(f"{target}/log"), ["load_date"], [F.desc("loaded_at")]).collect()  # one row a day
+    tables = None
+    for folder in sorted({r["folder"] for r in latest}):
+        if has_rows_at(spark, f"{folder}/load_date=*"):
+            rows = spark.read.parquet(folder).where(F.col("load_date").isin(*[r["load_date"] for r in latest if r["folder"] == folder]))
+            tables = rows if tables is None else tables.unionByName(rows)
+    return tables
 
 
 DAILY_WATCH_INGEST_SQL = """
@@ -164,9 +177,19 @@ def load_health(events: DataFrame, history: int = 7, z_limit: float = 2.0) -> Da
     )
 
 
-def watch_load_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per load day, the day's volume against the seven days before it, graded P1, P2 or P3."""
-    return load_health(read_table(spark, base_dir, "watch_events", ["watch_started"]))
+def watch_load_health(spark: SparkSession, base_dir: str, target: str | None = None, fail_on_p1: bool = False) -> DataFrame:
+    """Per load day, the day's volume against the seven days before it, graded P1, P2 or P3.
+
+    The grades and an alert for each P1 or P2 day are published at ``target``. Scheduled runs set ``fail_on_p1``: the job
+    then ends with an error if a day is graded P1, after the alerts are out.
+    """
+    checkpoint_root(spark)
+    health = load_health(read_table(spark, base_dir, "watch_events", ["watch_started"]))
+    health = health.checkpoint()
+    publish(spark, target or scratch_path(spark, "load-health"), {"health": health, "alerts": load_alerts(health)})
+    if fail_on_p1:
+        assert_no_p1(health)
+    return health
 
 
 def load_alerts(health: DataFrame) -> DataFrame:
@@ -237,23 +260,22 @@ def sync_batch(events: DataFrame, loaded: DataFrame | None = None) -> tuple[Data
     return to_load, counts
 
 
-def subscription_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First run of the billing sync: the events it loads."""
-    rows, _ = sync_batch(read_table(spark, base_dir, "billing_events"))
-    return rows
+def subscription_sync(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Sync the billing feed into the table at ``target`` and return all events loaded so far."""
+    target = target or scratch_path(spark, "billing-events")
+    run_subscription_sync(read_table(spark, base_dir, "billing_events"), target)
+    return all_versions(spark, target, "events")
 
 
-def run_subscription_sync(events: DataFrame, table_path: str) -> dict:
-    """Append new valid events to the warehouse table at ``table_path`` and report the counts.
+def run_subscription_sync(events: DataFrame, target: str) -> dict:
+    """Add new valid events to the table at ``target`` and report the counts, which are kept with the version.
 
     The table itself is the set of loaded ids, so a rerun (or a rerun after a stop) loads nothing twice.
     """
     spark = events.sparkSession
-    loaded = spark.read.parquet(table_path) if has_rows_at(spark, table_path) else None
-    rows, counts = sync_batch(events, loaded)
+    rows, counts = sync_batch(events, all_versions(spark, target, "events"))
     result = counts.first().asDict()
-    if result["loaded"]:
-        rows.write.mode("append").parquet(table_path)
+    publish(spark, target, {"events": rows}, result)
     return result
 
 
@@ -303,9 +325,11 @@ def split_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, rejected
 
 
-def order_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean, typed side of the order export load."""
-    return split_orders(read_table(spark, base_dir, "raw_orders"))[0]
+def order_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load the order export: typed orders and rejected rows are published at ``target`` with their counts."""
+    target = target or scratch_path(spark, "orders")
+    clean, rejected = split_orders(read_table(spark, base_dir, "raw_orders"))
+    return publish(spark, target, {"orders": clean, "rejected": rejected}, {"loaded": clean.count(), "rejected": rejected.count()})["orders"]
 
 
 def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -394,9 +418,13 @@ def migrate_legacy(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return final.select(*cols), s.where(F.col("quarantine_reason").isNotNull()), structured
 
 
-def legacy_migration(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The migrated legacy CRM records, one per email."""
-    return migrate_legacy(read_table(spark, base_dir, "legacy_customers"))[0]
+def legacy_migration(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Migrate the legacy CRM: one record per email, with quarantined rows and a word index of the notes beside them."""
+    checkpoint_root(spark)
+    final, quarantined, _ = migrate_legacy(read_table(spark, base_dir, "legacy_customers"))
+    final = final.checkpoint()
+    tables = {"customers": final, "quarantined": quarantined, "word_index": word_index(final)}
+    return publish(spark, target or scratch_path(spark, "legacy-customers"), tables)["customers"]
 
 
 def migration_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -465,10 +493,23 @@ FROM t
 ORDER_FIELDS = ["user_id", "plan", "currency", "amount_local", "status"]
 
 
-def order_cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current orders table rebuilt from the whole change log."""
-    changes = read_table(spark, base_dir, "order_changes")
-    return apply_changes(changes, "order_id", ORDER_FIELDS)
+def order_cdc_apply(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the orders table at ``target`` up to date with the change log and return it."""
+    return run_order_changes(read_table(spark, base_dir, "order_changes"), target or scratch_path(spark, "current-orders"))
+
+
+def run_order_changes(changes: DataFrame, target: str) -> DataFrame:
+    """Apply the changes after the last applied ``seq`` to the newest orders and publish the result.
+
+    Changes with an unknown op are published beside it as ``quarantined``. A run that stops before the end leaves the old
+    orders and their ``seq`` in force, so the next one applies the same changes again.
+    """
+    spark = changes.sparkSession
+    done = versions(spark, target)
+    mark = done[-1]["last_seq"] if done else None
+    new = after_mark(changes, "seq", mark)
+    orders = apply_changes(new, "order_id", ORDER_FIELDS, published(spark, target, "orders"))
+    return publish(spark, target, {"orders": orders, "quarantined": quarantined_changes(new)}, {"last_seq": next_mark(new, "seq", mark)})["orders"]
 
 
 def quarantined_changes(changes: DataFrame) -> DataFrame:
@@ -510,10 +551,16 @@ FROM g WHERE base_op = 'insert' OR last_update IS NOT NULL
 # --------------------------------------------------------------------------- watch upsert and incremental load
 
 
-def watch_event_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All delivered watch events merged into an empty table keyed by event id, the latest arrival winning."""
-    events = read_table(spark, base_dir, "watch_events")
-    return merge_latest(None, events, ["event_id"], redelivery_order()).select(*WATCH_COLUMNS)
+def watch_event_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all delivered watch events into the table at ``target``, keyed by event id, the latest arrival winning."""
+    return run_upsert(read_table(spark, base_dir, "watch_events"), target or scratch_path(spark, "merged-events"))
+
+
+def run_upsert(batch: DataFrame, target: str) -> DataFrame:
+    """Merge a batch into the newest version at ``target`` and publish the next; the same batch again changes nothing."""
+    spark = batch.sparkSession
+    merged = merge_latest(published(spark, target, "watch_events"), batch.select(*WATCH_COLUMNS), ["event_id"], redelivery_order())
+    return publish(spark, target, {"watch_events": merged.select(*WATCH_COLUMNS)})["watch_events"]
 
 
 WATCH_EVENT_UPSERT_SQL = """
@@ -528,26 +575,27 @@ FROM (SELECT *, row_number() OVER (
 """
 
 
-def watch_incremental_load(spark: SparkSession, base_dir: str, mark=None) -> DataFrame:
-    """Watch events received strictly after the high-water mark (every row on a first run)."""
-    return after_mark(read_table(spark, base_dir, "watch_events"), "received_at", mark)
+def watch_incremental_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load watch events that arrived after the last run's mark into ``target``; return all rows loaded so far."""
+    target = target or scratch_path(spark, "loaded-events")
+    run_incremental_load(read_table(spark, base_dir, "watch_events"), target)
+    return all_versions(spark, target, "rows")
 
 
-def run_incremental_load(spark: SparkSession, source: DataFrame, target_path: str, state_path: str) -> dict:
-    """Extract rows past the stored mark into ``target_path``, then store the new mark.
+def run_incremental_load(source: DataFrame, target: str) -> dict:
+    """Extract rows past the stored mark and publish them together with the new mark.
 
-    A batch is the partition ``after``, named by the mark it starts from (microseconds, 0 on the first run). After a
-    stop between the two writes, the next run starts from the same mark and replaces that partition, so no row is
-    lost or loaded twice.
+    After a stop before that, the next run starts from the same mark, so no row is lost or loaded twice.
     """
-    mark = spark.read.parquet(state_path).agg(F.max("mark")).first()[0] if has_rows_at(spark, state_path) else None
-    batch = after_mark(source, "received_at", mark)
-    new_mark = next_mark(batch, "received_at", mark)
-    if new_mark != mark:
-        label = spark.range(1).select(F.unix_micros(F.lit(mark).cast("timestamp"))).first()[0] if mark else 0
-        batch.where(F.col("received_at") <= F.lit(new_mark)).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/after={label}")
-        spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("append").parquet(state_path)
-    return {"previous_mark": mark, "mark": new_mark}
+    spark = source.sparkSession
+    done = versions(spark, target)
+    mark = done[-1]["mark"] if done else None
+    batch = after_mark(source, "received_at", None if mark is None else F.lit(mark).cast("timestamp"))
+    newest = batch.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    if newest is not None or not done:
+        upto = batch if newest is None else batch.where(F.col("received_at") <= F.lit(newest).cast("timestamp"))
+        publish(spark, target, {"rows": upto}, {"mark": newest})
+    return {"previous_mark": mark, "mark": newest or mark}
 
 
 WATCH_INCREMENTAL_LOAD_SQL = "SELECT * FROM watch_events"
@@ -628,10 +676,14 @@ def convert_to_sgd(subs: DataFrame, fx: DataFrame) -> tuple[DataFrame, DataFrame
     )
 
 
-def subscription_amounts_sgd(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each subscription's monthly amount in SGD at the rate in force on its start date."""
+def subscription_amounts_sgd(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Each subscription's monthly amount in SGD at the rate in force on its start date.
+
+    ``target`` also gets the subscriptions that can't be converted, with the reason.
+    """
     subs = read_table(spark, base_dir, "subscriptions", ["subscription_id", "user_id", "plan", "start_date", "currency", "amount_local"])
-    return convert_to_sgd(subs, read_table(spark, base_dir, "fx_rates"))[0]
+    converted, rejected = convert_to_sgd(subs, read_table(spark, base_dir, "fx_rates"))
+    return publish(spark, target or scratch_path(spark, "subscription-amounts"), {"converted": converted, "rejected": rejected})["converted"]
 
 
 SUBSCRIPTION_AMOUNTS_SGD_SQL = """
@@ -649,9 +701,8 @@ FROM c WHERE currency = 'SGD' OR (rate IS NOT NULL AND sgd IS NOT NULL)
 # --------------------------------------------------------------------------- arrival lateness and freshness
 
 
-def late_event_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Label every delivered watch event on time, late, future-dated or unknown against its arrival day."""
-    events = read_table(spark, base_dir, "watch_events", ["event_id", "watch_started", "received_at"])
+def label_arrivals(events: DataFrame) -> DataFrame:
+    """Each event on time, late, future-dated or unknown against its arrival day."""
     e, p = utc_date("watch_started"), utc_date("received_at")
     status = (
         F.when(F.col("watch_started").isNull(), "unknown").when(e == p, "on_time").when(e < p, "late").otherwise("future")
@@ -659,6 +710,20 @@ def late_event_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.select("event_id", e.alias("event_date"), p.alias("processing_date"), status.alias("arrival_status"))
 
 
+def late_event_split(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Label every delivered watch event by its arrival, and load the event dates that late rows belong to again.
+
+    The labels are published at ``target``, and the daily load at ``target/days`` gets all rows of those dates.
+    """
+    target = target or scratch_path(spark, "arrivals")
+    events = read_table(spark, base_dir, "watch_events")
+    labelled = publish(spark, target, {"arrivals": label_arrivals(events)})["arrivals"]
+    late = [r["event_date"] for r in late_partitions(labelled).collect()]  # one row a day
+    if late:
+        run_daily_load(events, f"{target}/days", late)
+    return labelled
+
+
 def late_partitions(labelled: DataFrame) -> DataFrame:
     """Event dates that late rows belong to: the partitions a reload must rebuild."""
     return labelled.where(F.col("arrival_status") == "late").select("event_date").distinct()
@@ -728,15 +793,12 @@ FROM e
 # --------------------------------------------------------------------------- partitioned export
 
 
-def export_staged(staged: DataFrame, path: str, files_per_partition: int = 4) -> None:
-    """Write staged viewing as Parquet partitioned by event_date and device.
+def export_staged(staged: DataFrame, path: str) -> None:
+    """Write staged viewing to a new folder, partitioned by event_date and device.
 
-    Rows are spread over ``files_per_partition`` writers per (date, device) by a hash of the event id,
-    so one busy day never lands in a single task. Only the dates present are rewritten.
+    Spark gathers small partitions into few files and spreads large ones over several tasks.
     """
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_partition))
-    out = staged.repartition("event_date", "device", salt)
-    replace_partitions(out, path, ["event_date", "device"])
+    staged.hint("rebalance", "event_date", "device").write.partitionBy("event_date", "device").parquet(path)
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -749,7 +811,7 @@ def watch_events_export(spark: SparkSession, base_dir: str, target: str | None =
     staged = stage_watch_events(read_table(spark, base_dir, "watch_events"))
     target = target or scratch_path(spark, "watch-export")
     export_staged(staged, f"{target}/parquet")
-    staged.write.mode("overwrite").option("header", True).csv(f"{target}/csv")
+    staged.write.option("header", True).csv(f"{target}/csv")
     return read_export(spark, f"{target}/parquet", staged.schema).select(*staged.columns)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from marquee.functions.labels import ALLOWED_COUNTRIES
 from marquee.operators.ordered import exact_quantiles
 from marquee.plans.churn import MODEL_FEATURES, churn_feature_table, stratified_split
-from marquee.session import scratch_path
+from marquee.session import checkpoint_root, scratch_path
 from marquee.sources.tables import read_table
+from marquee.sources.versions import publish
 
 
 def _engineer_frozen(features: DataFrame, medians: DataFrame, cap: float) -> DataFrame:
@@ -74,8 +75,11 @@ def training_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
     return data, med, cap
 
 
-def fit_churn_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> dict:
-    """Fit on the train split; save the pipeline, the frozen spend statistics and the test metrics."""
+def fit_churn_model(spark: SparkSession, base_dir: str, model_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the train split; save the pipeline, the frozen spend statistics and the test metrics in a new folder.
+
+    Returns the model and its inputs for all users.
+    """
     data, med, cap = training_frame(spark, base_dir)
     model = churn_pipeline().fit(data.where(F.col("split") == "train"))
     test = model.transform(data.where(F.col("split") == "test"))
@@ -84,20 +88,16 @@ def fit_churn_model(spark: SparkSession, base_dir: str, model_dir: str | None =
     base_rate = data.where(F.col("split") == "test").agg(F.avg("label")).first()[0] or 0.0
     info = {"features": MODEL_FEATURES, "spend_cap": cap, "test_auc": auc, "test_accuracy": acc,
             "majority_baseline": max(base_rate, 1 - base_rate)}
-    if model_dir:
-        model.write().overwrite().save(f"{model_dir}/pipeline")
-        med.write.mode("overwrite").parquet(f"{model_dir}/spend_medians")
-        spark.createDataFrame([(json.dumps(info),)], "info string").write.mode("overwrite").json(f"{model_dir}/info")
-    info["model"] = model
-    return info
+    model.save(f"{model_dir}/pipeline")
+    med.write.parquet(f"{model_dir}/spend_medians")
+    spark.createDataFrame([(json.dumps(info),)], "info string").write.json(f"{model_dir}/info")
+    return model, data
 
 
-def churn_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Churn probability of every user from a classifier trained on the train split only."""
-    data, _, _ = training_frame(spark, base_dir)
-    model = churn_pipeline().fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select("user_id", "split", vector_to_array("probability")[1].alias("churn_probability"))
+def churn_model_training(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Churn probability of every user from a classifier trained on the train split only, and saved in ``model_dir``."""
+    model, data = fit_churn_model(spark, base_dir, model_dir or scratch_path(spark, "churn-model"))
+    return model.transform(data).select("user_id", "split", vector_to_array("probability")[1].alias("churn_probability"))
 
 
 def validate_scoring_inputs(features: DataFrame) -> DataFrame:
@@ -133,12 +133,19 @@ def score_users(spark: SparkSession, base_dir: str, model_dir: str, threshold: f
     return scores, feats.where(F.col("reject_reason").isNotNull()).select("user_id", "reject_reason")
 
 
-def churn_batch_scoring(spark: SparkSession, base_dir: str, model_dir: str | None = None, threshold: float = 0.3) -> DataFrame:
-    """Nightly scoring with the saved churn model; trains and saves one first when no model is given."""
+def churn_batch_scoring(spark: SparkSession, base_dir: str, model_dir: str | None = None, threshold: float = 0.3, target: str | None = None) -> DataFrame:
+    """Nightly scoring with the saved churn model; trains and saves one first when no model is given.
+
+    ``target`` gets the scores, the rejected users with their reason, and the run's summary.
+    """
     if model_dir is None:
         model_dir = scratch_path(spark, "churn-model")
         fit_churn_model(spark, base_dir, model_dir)
-    return score_users(spark, base_dir, model_dir, threshold)[0]
+    checkpoint_root(spark)
+    scores, rejected = score_users(spark, base_dir, model_dir, threshold)
+    scores = scores.checkpoint()
+    tables = {"scores": scores, "rejected": rejected, "summary": scoring_run_summary(scores)}
+    return publish(spark, target or scratch_path(spark, "churn-scores"), tables)["scores"]
 
 
 def scoring_run_summary(scores: DataFrame) -> DataFrame:
@@ -178,28 +185,39 @@ def viewer_features(events: DataFrame) -> DataFrame:
 SEGMENT_FEATURES = ["sessions", "mean_minutes", "completion_rate", "distinct_titles"]
 
 
-def segment_viewers(spark: SparkSession, base_dir: str, k: int = 4, seeds: int = 10) -> tuple[DataFrame, DataFrame, list]:
+def segment_viewers(spark: SparkSession, base_dir: str, k: int = 4, seeds: int = 10, others: tuple[int, ...] = (2, 3, 5, 6)) -> tuple[DataFrame, DataFrame, list]:
     """K-means on standardised viewer features (population deviation; constant features become 0),
-    the best of ``seeds`` seeded runs by inertia. Returns assignments, segment profiles and inertias."""
+    the best of ``seeds`` seeded runs by inertia. Returns assignments, segment profiles and ``k, seed, inertia`` of every
+    run, those with ``others`` segments included."""
+    checkpoint_root(spark)
     feats = viewer_features(read_table(spark, base_dir, "watch_events", ["user_id", "movie_id", "watch_minutes", "completed"]))
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in SEGMENT_FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in SEGMENT_FEATURES])
     z = feats.crossJoin(F.broadcast(stats)).select(
         "user_id", *SEGMENT_FEATURES,
         *[F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(0.0).alias(f"z_{c}") for c in SEGMENT_FEATURES],
     )
-    vec = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(z).cache()
+    vec = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(z).checkpoint()
     best, inertias = None, []
     for seed in range(seeds):
         model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
         cost = model.summary.trainingCost
-        inertias.append((seed, cost))
+        inertias.append((k, seed, cost))
         if best is None or cost < best[1]:
             best = (model, cost)
+    for other in others:
+        model = KMeans(k=other, seed=0, maxIter=200, featuresCol="features", predictionCol="cluster").fit(vec)
+        inertias.append((other, 0, model.summary.trainingCost))
     assigned = best[0].transform(vec).select("user_id", F.col("cluster").cast("int").alias("cluster"), *SEGMENT_FEATURES)
     profiles = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(f"mean_{c}") for c in SEGMENT_FEATURES])
     return assigned.select("user_id", "cluster"), profiles, inertias
 
 
-def viewer_segments_kmeans(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    """Behaviour segments of viewers by k-means."""
-    return segment_viewers(spark, base_dir, k)[0]
+def viewer_segments_kmeans(spark: SparkSession, base_dir: str, k: int = 4, target: str | None = None) -> DataFrame:
+    """Behaviour segments of viewers by k-means.
+
+    ``target`` also gets each segment's size and mean features, and the inertia of every number of segments tried.
+    """
+    assigned, profiles, tried = segment_viewers(spark, base_dir, k)
+    inertia = spark.createDataFrame(tried, "k int, seed int, inertia double")
+    tables = {"segments": assigned, "profiles": profiles, "inertia": inertia}
+    return publish(spark, target or scratch_path(spark, "viewer-segments"), tables)["segments"]

@@ -13,7 +13,10 @@ from marquee.functions.labels import (
 )
 from marquee.operators.ordered import exact_quantiles, ks_p_value, ks_statistic
 from marquee.operators.quality import change_impact, expectation_results, validate_contract
+from marquee.plans.warehouse import stage_users, stage_watch_events
+from marquee.session import scratch_path
 from marquee.sources.tables import read_table
+from marquee.sources.versions import publish
 
 # Version 1 of the watch event contract: field -> type and rules.
 WATCH_CONTRACT_V1 = {
@@ -130,8 +133,21 @@ FROM v
 """
 
 
-def readiness_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Critical rules block the load of the core tables; warning rules only degrade it."""
+def readiness_gate(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Check the core tables, and load them unless a critical rule fails; warning rules only degrade the load.
+
+    The checks are published at ``target``, and the staged core tables at ``target/core``. A blocked load writes nothing.
+    """
+    target = target or scratch_path(spark, "readiness")
+    gate = publish(spark, target, {"gate": readiness_rules(spark, base_dir)})["gate"]
+    if gate.where("decision = 'block'").isEmpty():
+        users, events = stage_users(read_table(spark, base_dir, "users")), stage_watch_events(read_table(spark, base_dir, "watch_events"))
+        publish(spark, f"{target}/core", {"users": users, "watch_events": events})
+    return gate
+
+
+def readiness_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rule's result, and the decision that follows from all of them."""
     users = read_table(spark, base_dir, "users", ["user_id", "email", "plan"])
     movies = read_table(spark, base_dir, "movies", ["movie_id"])
     events = read_table(spark, base_dir, "watch_events", ["event_id", "user_id", "movie_id", "watch_minutes"])

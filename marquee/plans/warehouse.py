@@ -29,7 +29,9 @@ from marquee.functions.labels import (
     utc_date,
 )
 from marquee.operators.ranking import dense_number, latest_per_key, top_k_per_group
+from marquee.session import checkpoint_root, scratch_path
 from marquee.sources.tables import read_table
+from marquee.sources.versions import publish
 
 WATCH_COLUMNS = [
     "event_id", "user_id", "movie_id", "watch_started", "watch_minutes", "completed",
@@ -77,9 +79,10 @@ def stage_users(users: DataFrame) -> DataFrame:
     )
 
 
-def staging_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging model of accounts."""
-    return stage_users(read_table(spark, base_dir, "users"))
+def staging_users(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Staging model of accounts, published as a table at ``target``."""
+    staged = stage_users(read_table(spark, base_dir, "users"))
+    return publish(spark, target or scratch_path(spark, "staging-users"), {"users": staged})["users"]
 
 
 STAGING_USERS_SQL = """
@@ -210,13 +213,25 @@ def weekly_metrics_report(users: DataFrame, events: DataFrame, movies: DataFrame
     )
 
 
-def weekly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The weekly business review over all viewing (no date filter)."""
-    return weekly_metrics_report(
+def weekly_metrics(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The weekly business review over all viewing (no date filter), published at ``target``.
+
+    A report with a metric outside its sanity bounds is not published; the job ends with an error.
+    """
+    report = weekly_metrics_report(
         read_table(spark, base_dir, "users", ["user_id", "plan", "churned"]),
         read_table(spark, base_dir, "watch_events", ["user_id", "movie_id", "watch_minutes", "completed"]),
         read_table(spark, base_dir, "movies", ["movie_id", "title"]),
     )
+    checkpoint_root(spark)
+    return publish_metrics(report.checkpoint(), target or scratch_path(spark, "weekly-metrics"))
+
+
+def publish_metrics(report: DataFrame, target: str) -> DataFrame:
+    """Publish a weekly report whose metrics all lie within their bounds."""
+    if wrong := weekly_metrics_violations(report).collect():  # a few rows
+        raise ValueError(f"weekly metrics out of bounds: {', '.join(f'{r.metric} = {r.value}' for r in wrong)}")
+    return publish(report.sparkSession, target, {"metrics": report})["metrics"]
 
 
 # Sanity bounds a finished weekly report must meet before it is published: metric -> (low, high).
@@ -883,33 +898,18 @@ def viewing_fact(events: DataFrame, users_dim: DataFrame, movies_dim: DataFrame)
     )
 
 
-def star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The viewing fact table of the star schema (the dimensions are built alongside by ``write_star_schema``)."""
-    users = read_table(spark, base_dir, "users")
-    movies = read_table(spark, base_dir, "movies")
-    events = read_table(spark, base_dir, "watch_events")
-    return viewing_fact(events, user_dimension(users), movie_dimension(movies))
-
+def star_schema_build(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the viewing star schema and return its fact table.
 
-def write_star_schema(spark: SparkSession, base_dir: str, target_dir: str) -> dict[str, str]:
-    """Write dim_user, dim_movie, dim_device, dim_date and fact_viewing as Parquet under ``target_dir``."""
-    users = read_table(spark, base_dir, "users")
-    movies = read_table(spark, base_dir, "movies")
+    ``dim_user``, ``dim_movie``, ``dim_device``, ``dim_date`` and ``fact_viewing`` are published together at ``target``.
+    """
+    checkpoint_root(spark)
     events = read_table(spark, base_dir, "watch_events")
-    udim, mdim = user_dimension(users), movie_dimension(movies)
-    tables = {
-        "dim_user": udim,
-        "dim_movie": mdim,
-        "dim_device": device_dimension(spark),
-        "dim_date": date_dimension(events),
-        "fact_viewing": viewing_fact(events, udim, mdim),
-    }
-    paths = {}
-    for name, df in tables.items():
-        path = f"{target_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+    users = user_dimension(read_table(spark, base_dir, "users")).checkpoint()
+    movies = movie_dimension(read_table(spark, base_dir, "movies")).checkpoint()
+    tables = {"dim_user": users, "dim_movie": movies, "dim_device": device_dimension(spark), "dim_date": date_dimension(events)}
+    tables["fact_viewing"] = viewing_fact(events, users, movies)
+    return publish(spark, target or scratch_path(spark, "star-schema"), tables)["fact_viewing"]
 
 
 STAR_SCHEMA_BUILD_SQL = f"""

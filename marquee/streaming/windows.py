@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
-from marquee.streaming.runs import read_stream, run_aggregate
+from marquee.streaming.runs import read_stream, run_aggregate, run_append
 
 
-def hourly_windows(events: DataFrame, work_dir: str, minutes: int = 60) -> DataFrame:
-    """Sessions, mean minutes (none counts as 0) and completions of each window that has a session; late rows count."""
-    groups = events.where("watch_started IS NOT NULL").groupBy(F.window("watch_started", f"{minutes} minutes")).agg(
+def hourly_windows(events: DataFrame, work_dir: str, minutes: int = 60, watermark: str | None = None) -> DataFrame:
+    """Sessions, mean minutes (none counts as 0) and completions of each window that has a session.
+
+    Without a ``watermark`` late rows always count and windows stay open. With one, such as ``2 hours``, a window is returned
+    once event time has passed its end by that much; its state is then dropped, and later rows are ignored.
+    """
+    started = events.where("watch_started IS NOT NULL")
+    groups = (started.withWatermark("watch_started", watermark) if watermark else started).groupBy(F.window("watch_started", f"{minutes} minutes")).agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum("watch_minutes"), F.lit(0)).alias("minutes"),
         F.count_if("completed").alias("completions"),
     )
     flat = groups.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events", "minutes", "completions")
     mean = F.round(F.col("minutes").cast("decimal(38,12)") / F.col("events"), 2).cast("double")
-    return run_aggregate(flat, ["window_start"], work_dir).select("window_start", "window_end", "events", mean.alias("avg_minutes"), "completions")
+    found = run_append(flat, work_dir) if watermark else run_aggregate(flat, ["window_start"], work_dir)
+    return found.select("window_start", "window_end", "events", mean.alias("avg_minutes"), "completions")
 
 
 def stream_hourly_windows(spark: SparkSession, base_dir: str) -> DataFrame:

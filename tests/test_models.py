@@ -32,7 +32,7 @@ def test_kmeans_is_a_fixed_point(spark):
     assert pdf["cluster"].nunique() == 4
     assert len(pdf) == pdf["user_id"].nunique()
     assert profiles.count() == 4
-    assert min(c for _, c in inertias) > 0
+    assert min(c for *_, c in inertias) > 0 and {k for k, *_ in inertias} == {2, 3, 4, 5, 6}
 
 
 def test_factorisation_beats_global_mean(spark, tmp_path):
