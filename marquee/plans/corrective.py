@@ -1,4 +1,4 @@
-"""Catalogue search that checks its own hits: answer, search again in other words, or refuse."""
+"""Catalogue search for the assistant: prompts from the best titles, and search that checks its own hits and retries once."""
 
 from __future__ import annotations
 
@@ -68,3 +68,29 @@ def ticket_corrective_retrieval(spark: SparkSession, base_dir: str, target: str
     movies = read_table(spark, base_dir, "movies", ["movie_id", "title", "description"])
     rewrites = read_table(spark, base_dir, "query_rewrites")
     return corrective_retrieval(content_tickets(spark, base_dir), movies, rewrites, target or scratch_path(spark, "corrective-retrieval"))
+
+
+def answer_prompts(queries: DataFrame, movies: DataFrame, k: int = 3) -> DataFrame:
+    """``ticket_id, titles, prompt``: each query's question with its ``k`` best public titles as the only context.
+
+    Titles that aren't public are left out before they are counted, so none of their text can reach a prompt.
+    """
+    text = lambda name: F.coalesce(F.col(name), F.lit(""))
+    line = F.concat(F.lit("- "), text("title"), F.lit(" ("), text("genre"), F.lit("): "), text("description"))
+    public = movies.where("access = 'public'").select("movie_id", line.alias("line"))
+    hits = fused_hits(queries, movies, top=20).join(public, "movie_id")  # both rankings hold ten titles at most
+    best = top_k_per_group(hits.withColumnRenamed("rank", "place"), ["ticket_id"], [F.asc("place")], k)
+    lines = best.groupBy("ticket_id").agg(F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("context"))
+    found = queries.select("ticket_id", "description").join(lines, "ticket_id", "left")
+    context = F.coalesce(F.col("context.line"), F.array(F.lit("")))
+    parts = F.concat(
+        F.array(F.lit("Use ONLY the context to answer."), F.lit("Context:")), context,
+        F.array(F.lit(""), F.concat(F.lit("Question: "), text("description")), F.lit("Answer:")),
+    )
+    return found.select("ticket_id", F.coalesce(F.size("context"), F.lit(0)).alias("titles"), F.array_join(parts, "\n").alias("prompt"))
+
+
+def ticket_answer_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The assistant's prompt for every content ticket."""
+    movies = read_table(spark, base_dir, "movies", ["movie_id", "title", "genre", "description", "access"])
+    return answer_prompts(content_tickets(spark, base_dir), movies)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import latest_per_key
@@ -91,3 +91,46 @@ def eval_release_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = F.aggregate(values, F.lit(0.0), lambda total, value: total + 1 / value)
     mean = F.when(F.exists(values, lambda value: value.isNull()), None).when(F.array_min(values) <= 0, 0.0).otherwise(len(METRICS) / parts)
     return release_decisions(answers.groupBy("run_id").agg(F.count(mean).alias("answers"), F.avg(mean).alias("score")))
+
+
+def assistant_property_suite(spark: SparkSession, base_dir: str, least: float = 0.98) -> DataFrame:
+    """How often the assistant keeps five basic rules, over all logged requests and evaluated answers.
+
+    It refuses exactly when the best hit scores below 0.65, and answers within 2 seconds. Answers have at most 400 words;
+    refusals have at most 50 characters; other answers name a source.
+    """
+    log = read_table(spark, base_dir, "assistant_log", ["request_id", "refused", "top_chunk_score", "latency_ms"]).dropDuplicates(["request_id"])
+    answers = read_table(spark, base_dir, "eval_answers", ["refused", "answer", "sources"])
+    refused, text = F.coalesce("refused", F.lit(False)), F.coalesce("answer", F.lit(""))
+    words = F.size(F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0)))
+
+    def counts(table: DataFrame, rules: dict[str, tuple[Column, Column]]) -> DataFrame:
+        """Rows that each rule applies to, and those that break it."""
+        sums = [F.struct(F.lit(name).alias("rule"), F.count_if(on).alias("checked"), F.count_if(on & ~kept).alias("violations")) for name, (on, kept) in rules.items()]
+        return table.agg(F.array(*sums).alias("rules")).select(F.inline("rules"))
+
+    found = counts(log, {
+        "low_confidence_refuses": (F.col("top_chunk_score").isNotNull(), F.col("refused") == (F.col("top_chunk_score") < 0.65)),
+        "response_time_ok": (F.col("latency_ms") >= 0, F.col("latency_ms") <= 2000),
+    }).unionByName(counts(answers, {
+        "answer_under_word_limit": (F.lit(True), words <= 400),
+        "refused_has_empty_answer": (F.lit(True), ~refused | (F.char_length(text) <= 50)),
+        "non_refused_has_sources": (F.lit(True), refused | (F.coalesce(F.size("sources"), F.lit(0)) > 0)),
+    }))
+    rated = found.withColumn("pass_rate", F.when(F.col("checked") == 0, 1.0).otherwise(1 - F.col("violations") / F.col("checked")))
+    suite = F.avg("pass_rate").over(Window.partitionBy())  # five rows
+    return rated.withColumn("suite_rate", suite).withColumn("suite_passed", F.col("suite_rate") >= least)
+
+
+ASSISTANT_PROPERTY_SUITE_SQL = r"""
+WITH l AS (SELECT * FROM assistant_log QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+a AS (SELECT coalesce(refused, false) AS refused, coalesce(answer, '') AS answer, coalesce(len(sources), 0) AS sources FROM eval_answers),
+r AS (
+  SELECT 'low_confidence_refuses' AS rule, count(top_chunk_score) AS checked, count(*) FILTER (WHERE refused <> (top_chunk_score < 0.65)) AS violations FROM l
+  UNION ALL SELECT 'response_time_ok', count(*) FILTER (WHERE latency_ms >= 0), count(*) FILTER (WHERE latency_ms > 2000) FROM l
+  UNION ALL SELECT 'answer_under_word_limit', count(*), count(*) FILTER (WHERE len(regexp_extract_all(answer, '\S+')) > 400) FROM a
+  UNION ALL SELECT 'refused_has_empty_answer', count(*), count(*) FILTER (WHERE refused AND length(answer) > 50) FROM a
+  UNION ALL SELECT 'non_refused_has_sources', count(*), count(*) FILTER (WHERE NOT refused AND sources = 0) FROM a),
+p AS (SELECT *, CASE WHEN checked = 0 THEN 1.0 ELSE 1 - violations / checked END AS pass_rate FROM r)
+SELECT *, avg(pass_rate) OVER () AS suite_rate, avg(pass_rate) OVER () >= 0.98 AS suite_passed FROM p
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import IDF, CountVectorizer, Imputer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from marquee.operators.ranking import dense_number, latest_per_key
 from marquee.operators.text import tokens
 from marquee.plans.churn import MODEL_FEATURES, stratified_split
 from marquee.plans.models import training_frame
+from marquee.plans.warehouse import staging_watch_events
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
@@ -106,3 +110,48 @@ def latency_isolation_outliers(spark: SparkSession, base_dir: str, share: float
     ranked = dense_number(scores.withColumn("_order", -F.col("score")), ["_order", "request_id"], "place")
     flagged = round(share * log.count())
     return ranked.select("request_id", *STAGES, "score", "place", (F.col("place") <= flagged).alias("outlier"))
+
+
+HABITS = ["minutes_30", "minutes_90", "minutes_all", "sessions_30", "sessions_90", "days_idle", "days_signed_up"]
+
+
+def viewing_habits(users: DataFrame, events: DataFrame, cut: str) -> DataFrame:
+    """What was known of each user before ``cut``: minutes and sessions of the last 30 and 90 days and before, idle and total days."""
+    before = F.date_diff(F.lit(cut).cast("date"), "event_date")
+    past = events.where(F.col("watch_started") < F.lit(cut).cast("timestamp")).withColumn("ago", before).groupBy("user_id").agg(
+        *[F.sum(F.when(F.col("ago") <= n, F.col("watch_minutes"))).alias(f"minutes_{n}") for n in (30, 90)], F.sum("watch_minutes").alias("minutes_all"),
+        *[F.count_if(F.col("ago") <= n).alias(f"sessions_{n}") for n in (30, 90)], F.min("ago").alias("days_idle"),
+    )
+    signed = F.greatest(F.date_diff(F.lit(cut).cast("date"), "signup_date"), F.lit(0))
+    joined = users.join(past, "user_id", "left").withColumn("days_signed_up", signed).fillna(999, ["days_idle"]).fillna(0, [c for c in HABITS if c != "days_idle"])
+    return joined.select("user_id", *[F.col(c).cast("double").alias(c) for c in HABITS])
+
+
+def viewer_minutes_forecast(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01", days: int = 30, target: str | None = None) -> DataFrame:
+    """Every user's watch minutes of the ``days`` before ``as_of``, as a regularised regression predicts them from earlier habits.
+
+    ``target`` gets the model and its features, and the errors on test users beside those of predicting the mean.
+    """
+    target = target or scratch_path(spark, "minutes-forecast")
+    cut = (dt.date.fromisoformat(as_of) - dt.timedelta(days)).isoformat()
+    users = read_table(spark, base_dir, "users", ["user_id", "signup_date", "churned"])
+    events = staging_watch_events(spark, base_dir).where("user_id is not null")
+    window = (F.col("watch_started") >= F.lit(cut).cast("timestamp")) & (F.col("watch_started") < F.lit(as_of).cast("timestamp"))
+    actual = events.where(window).groupBy("user_id").agg(F.sum("watch_minutes").cast("long").alias("actual_minutes"))
+    split = stratified_split(users.select("user_id", "churned"), "user_id", "churned").select("user_id", "split")
+    rows = viewing_habits(users, events, cut).join(split, "user_id").join(actual, "user_id", "left").fillna(0, ["actual_minutes"])
+    rows.withColumn("label", F.col("actual_minutes").cast("double")).write.parquet(f"{target}/inputs")
+    rows = spark.read.parquet(f"{target}/inputs")
+    regression = LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.5)
+    model = Pipeline(stages=[VectorAssembler(inputCols=HABITS, outputCol="features"), regression]).fit(rows.where("split = 'train'"))
+    model.save(f"{target}/model")
+    mean = rows.where("split = 'train'").agg(F.avg("label")).first()[0] or 0.0
+    scored = model.transform(rows).withColumn("predicted_minutes", F.greatest(F.nanvl("prediction", F.lit(mean)), F.lit(0.0)))
+    scored.select("user_id", "split", "actual_minutes", "predicted_minutes").write.parquet(f"{target}/predictions")
+    found = spark.read.parquet(f"{target}/predictions")
+    error, away = F.col("actual_minutes") - F.col("predicted_minutes"), F.col("actual_minutes") - mean
+    found.where("split = 'test'").agg(
+        F.avg(F.abs(error)).alias("mean_absolute_error"), F.sqrt(F.avg(error**2)).alias("rmse"), F.sqrt(F.avg(away**2)).alias("mean_rmse"),
+        (1 - F.try_divide(F.sum(error**2), F.var_pop("actual_minutes") * F.count("*"))).alias("r_squared"), F.lit(",".join(HABITS)).alias("features"),
+    ).write.parquet(f"{target}/report")
+    return found

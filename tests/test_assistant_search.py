@@ -112,3 +112,15 @@ def test_every_ticket_gets_one_decision(spark):
     assert len(rows) == rows["ticket_id"].nunique() == tickets
     assert (rows["movie_ids"].map(len).eq(0) == rows["action"].eq("refuse")).all()
     assert (rows.loc[rows["action"] != "refuse", "coverage"] >= 0.6).all()
+
+
+def test_prompts_hold_public_titles_only(spark):
+    # Made-up titles and questions.
+    movies = spark.createDataFrame(
+        [(1, "River", "Drama", "calm river", "public"), (2, "Secret river", "Drama", "calm river river", "internal"), (3, "Calm", None, None, "public")],
+        "movie_id long, title string, genre string, description string, access string",
+    )
+    queries = spark.createDataFrame([(10, "calm river?"), (11, "zzz"), (12, None)], "ticket_id long, description string")
+    rows = {r["ticket_id"]: (r["titles"], r["prompt"]) for r in corrective.answer_prompts(queries, movies).collect()}
+    assert rows[10] == (2, "Use ONLY the context to answer.\nContext:\n- River (Drama): calm river\n- Calm (): \n\nQuestion: calm river?\nAnswer:")
+    assert rows[11] == (0, "Use ONLY the context to answer.\nContext:\n\n\nQuestion: zzz\nAnswer:") and rows[12][1].endswith("Question: \nAnswer:")

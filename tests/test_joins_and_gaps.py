@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from marquee.operators.gaps import every_day, interpolate_daily
-from marquee.plans import accounts, viewing
+from marquee.plans import accounts, evaluation, viewing
 from tests.conftest import assert_same, data_dir, duck
 
 
@@ -43,9 +43,9 @@ def test_interpolation_between_the_nearest_values(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["plan_reconciliation", "local_daily_viewership", "viewer_watch_quartiles", "event_property_search"])
+@pytest.mark.parametrize("name", ["plan_history_build", "signup_retention_matrix", "assistant_property_suite", "plan_reconciliation", "local_daily_viewership", "viewer_watch_quartiles", "event_property_search"])
 def test_job_matches_sql(spark, folder, name):
-    module = accounts if name == "plan_reconciliation" else viewing
+    module = next(m for m in (accounts, viewing, evaluation) if hasattr(m, name))
     assert_same(getattr(module, name)(spark, data_dir(folder)), duck(data_dir(folder)), getattr(module, f"{name.upper()}_SQL"))
 
 

@@ -110,3 +110,12 @@ def test_gate_scores(spark, answers):
             means[r["run_id"]].append(0.0 if min(values) <= 0 else 4 / sum(1 / v for v in values))
     rows = evaluation.eval_release_gate(spark, data_dir("sf0.01")).collect()
     assert {r["run_id"]: r["score"] for r in rows} == pytest.approx({run: np.mean(v) for run, v in means.items()})
+
+
+def test_minutes_forecast_beats_the_mean(spark, tmp_path):
+    rows = learning.viewer_minutes_forecast(spark, data_dir("sf0.01"), target=str(tmp_path)).toPandas()
+    assert rows["user_id"].is_unique and (rows["predicted_minutes"] >= 0).all() and rows["actual_minutes"].sum() > 0
+    test, train = (rows[rows["split"] == name] for name in ("test", "train"))
+    rmse = np.sqrt(((test["actual_minutes"] - test["predicted_minutes"]) ** 2).mean())
+    assert rmse <= 0.9 * np.sqrt(((test["actual_minutes"] - train["actual_minutes"].mean()) ** 2).mean())
+    assert spark.read.parquet(f"{tmp_path}/report").first()["rmse"] == pytest.approx(rmse)
