@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.labels import ALLOWED_COUNTRIES
@@ -23,23 +23,26 @@ from marquee.sources.tables import read_table
 from marquee.sources.versions import publish
 
 
-def _engineer_frozen(features: DataFrame, medians: DataFrame, cap: float) -> DataFrame:
-    """Engineered inputs using spend medians and cap frozen at training time."""
+def engineered_inputs(spend: Column, cap: Column) -> list[Column]:
+    """The model inputs that are made from a user's features; ``spend`` has its gaps filled."""
     t = F.col("tenure_months")
     bucket = (
         F.when((t >= 0) & (t < 3), "new").when((t >= 3) & (t < 12), "growing").when((t >= 12) & (t < 24), "established")
         .when((t >= 24) & (t < 37), "veteran")
     )
-    j = features.join(F.broadcast(medians), F.col("plan").eqNullSafe(F.col("_p")), "left")
-    filled = F.coalesce(F.col("monthly_spend_sgd"), F.col("_median"))
-    return j.select(
-        *features.columns,
+    return [
         F.round(F.col("watch_minutes_avg") / (F.col("days_since_last_watch") + 1), 3).alias("engagement_score"),
-        F.when(filled.isNotNull(), F.least(filled, F.lit(cap))).alias("spend_filled"),
+        F.when(spend.isNotNull(), F.least(spend, cap)).alias("spend_filled"),
         F.when(F.col("country") == "TH", 1.0).otherwise(0.0).alias("is_th"),
         F.when(F.col("country") == "VN", 1.0).otherwise(0.0).alias("is_vn"),
         F.when(bucket == "established", 1.0).otherwise(0.0).alias("is_established"),
-    )
+    ]
+
+
+def _engineer_frozen(features: DataFrame, medians: DataFrame, cap: float) -> DataFrame:
+    """Engineered inputs using spend medians and cap frozen at training time."""
+    j = features.join(F.broadcast(medians), F.col("plan").eqNullSafe(F.col("_p")), "left")
+    return j.select(*features.columns, *engineered_inputs(F.coalesce("monthly_spend_sgd", "_median"), F.lit(cap)))
 
 
 def spend_statistics(features: DataFrame) -> tuple[DataFrame, float]:

@@ -353,47 +353,55 @@ def latency_drift_ks(spark: SparkSession, base_dir: str, base_version: str = "v1
 PROFILE_NUMERIC = ("bigint", "int")
 
 
-def profile_table(df: DataFrame) -> DataFrame:
-    """Per column: type, missing values, distinct values, and for integer columns the moments and quartiles."""
-    cols = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    numeric = [c for c, t in cols if t in PROFILE_NUMERIC]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c, _ in cols:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"), F.count_distinct(c).alias(f"{c}__distinct")]
-    for c in numeric:
-        aggs += [
-            F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__sd"),
-            F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max"),
-        ]
-    one = df.agg(*aggs)
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])).alias("_x")
-    ).select("_x.*")
-    quart = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
-    entries = []
-    for c, t in cols:
-        num = c in numeric
-        val = (lambda s: F.col(f"{c}__{s}").cast("double")) if num else (lambda s: F.lit(None).cast("double"))
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
-            F.col(f"{c}__nulls").alias("null_count"),
-            F.coalesce(F.round(F.try_divide(F.col(f"{c}__nulls").cast("decimal(38,12)"), F.col("_rows")), 4).cast("double"), F.lit(0.0)).alias("null_share"),
-            F.col(f"{c}__distinct").alias("distinct_count"),
-            val("mean").alias("mean"), val("sd").alias("stddev"), val("min").alias("min"), val("max").alias("max"),
-        ))
-    rows = one.select(F.inline(F.array(*entries)))
-    out = rows.join(F.broadcast(quart), "column_name", "left").select(
+def value_counts(df: DataFrame) -> DataFrame:
+    """``column_name, number, text, n``: how many rows hold each value of each column, a missing one included.
+
+    Integers stand in ``number``, values of other types in ``text``.
+    """
+    values = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            (F.col(f.name) if f.dataType.simpleString() in PROFILE_NUMERIC else F.lit(None)).cast("long").alias("number"),
+            (F.lit(None) if f.dataType.simpleString() in PROFILE_NUMERIC else F.col(f.name)).cast("string").alias("text"),
+        )
+        for f in df.schema.fields
+    ]
+    return df.select(F.explode(F.array(*values)).alias("v")).groupBy("v.column_name", "v.number", "v.text").agg(F.count("*").alias("n"))
+
+
+def profile_table(df: DataFrame, path: str) -> DataFrame:
+    """Per column: type, missing values, distinct values, and for integer columns the moments and quartiles.
+
+    The table is read once. How often each value occurs is written to the new folder ``path``, and all figures come from there.
+    """
+    spark = df.sparkSession
+    value_counts(df).write.parquet(path)
+    counts = spark.read.parquet(path)
+    known = F.col("number").isNotNull() | F.col("text").isNotNull()
+    number, n = F.col("number").cast("double"), F.when(F.col("number").isNotNull(), F.col("n"))
+    held = counts.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(~known, F.col("n")).otherwise(0)).alias("null_count"), F.count_if(known).alias("distinct_count"),
+        F.sum(n).alias("numbers"), F.try_divide(F.sum(number * n), F.sum(n)).alias("mean"), F.min(number).alias("min"), F.max(number).alias("max"),
+    )
+    numbers = counts.where("number IS NOT NULL")
+    spread = numbers.join(F.broadcast(held), "column_name").groupBy("column_name").agg(
+        F.sqrt(F.try_divide(F.sum(F.col("n") * (number - F.col("mean")) ** 2), F.max("numbers") - 1)).alias("stddev")
+    )
+    quartiles = exact_quantiles(numbers, ["column_name"], "number", [0.25, 0.5, 0.75], copies="n")
+    types = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in df.schema.fields], "column_name string, data_type string")
+    joined = types.join(held, "column_name", "left").join(spread, "column_name", "left").join(quartiles, "column_name", "left")
+    share = F.round(F.try_divide(F.col("null_count").cast("decimal(38,12)"), F.col("rows")), 4).cast("double")
+    return joined.fillna(0, ["null_count", "distinct_count"]).withColumn("null_share", F.coalesce(share, F.lit(0.0))).select(
         "column_name", "data_type", "null_count", "null_share", "distinct_count", "mean", "stddev", "min",
         F.col("q_0_25").alias("q1"), F.col("q_0_5").alias("median"), F.col("q_0_75").alias("q3"), "max",
         (F.col("null_share") > 0.05).alias("flag_missing"),
         F.coalesce((F.col("mean") > 0) & (F.col("max") > 10 * F.col("mean")), F.lit(False)).alias("flag_extreme"),
     )
-    return out
 
 
 def profile_watch_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column profile of the watch events table."""
-    return profile_table(read_table(spark, base_dir, "watch_events"))
+    return profile_table(read_table(spark, base_dir, "watch_events"), scratch_path(spark, "watch-profile"))
 
 
 def _profile_sql() -> str:

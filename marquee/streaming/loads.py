@@ -12,6 +12,8 @@ from marquee.session import scratch_path
 from marquee.sources.tables import has_rows_at
 from marquee.streaming.runs import newest, read_epochs, read_stream, run_batches
 
+LARGE = 10_000_000  # rows of a micro-batch that fill many tasks by themselves
+
 
 def watch_ingest(events: DataFrame, work_dir: str) -> DataFrame:
     """Write each event id once, at its first arrival, to a table by event date and micro-batch; return the table.
@@ -27,7 +29,11 @@ def watch_ingest(events: DataFrame, work_dir: str) -> DataFrame:
             loaded = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("epoch") < epoch)
             new = new.join(loaded.select("event_id"), "event_id", "left_anti")
         dated = new.select(*batch.columns, F.to_date("watch_started").alias("event_date"), F.lit(epoch).alias("epoch"))
-        writer = dated.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if batch.count() > LARGE:
+            spread = dated.hint("rebalance", "event_date")  # cuts up large dates
+        else:  # a given number of tasks, or one would write all the small dates
+            spread = dated.repartition(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), "event_date")
+        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("event_date", "epoch").parquet(path)
 
     run_batches(events, work_dir, load)

@@ -108,10 +108,16 @@ SELECT row_number() OVER (ORDER BY plays DESC, movie_id) AS rank, movie_id, play
 
 
 def resume_positions(events: DataFrame, work_dir: str, now: dt.datetime, days: int = 7) -> DataFrame:
-    """Where each viewer stopped in each title at the latest session, for ``days`` after it began."""
-    known = events.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND watch_started IS NOT NULL")
+    """Where each viewer stopped in each title at the latest session, for ``days`` after it began.
+
+    Spark's state holds a position per day of arrival and drops it once events arrive that are more than ``days`` newer: by then
+    it has expired.
+    """
+    known = events.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND watch_started IS NOT NULL AND received_at IS NOT NULL")
+    daily = known.withColumn("arrived", F.col("received_at")).withWatermark("arrived", f"{days} days").groupBy(F.window("arrived", "1 day"), "user_id", "movie_id")
     last = F.max(F.struct("watch_started", "event_id", "received_at", "watch_minutes")).alias("session")
-    held = run_aggregate(known.groupBy("user_id", "movie_id").agg(last), ["user_id", "movie_id"], work_dir)
+    changed = daily.agg(last).select(F.col("window.start").alias("day"), "user_id", "movie_id", "session")
+    held = run_aggregate(changed, ["day", "user_id", "movie_id"], work_dir).groupBy("user_id", "movie_id").agg(F.max("session").alias("session"))
     expires = F.col("session.watch_started") + F.expr(f"INTERVAL {days * 24} HOURS")
     return held.select(
         "user_id", "movie_id", F.col("session.watch_started").alias("last_started"),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marquee.operators.isolation import isolation_scores
-from marquee.plans import evaluation, learning
+from marquee.plans import churn_fit, evaluation, learning
 from marquee.plans.churn import MODEL_FEATURES
 from tests.conftest import data_dir
 
@@ -24,6 +24,31 @@ def test_churn_drivers(spark, tmp_path):
         assert (tmp_path / name / "stages").is_dir()
 
 
+def test_learning_curve_rises_to_a_useful_model(spark):
+    rows = churn_fit.churn_learning_curve(spark, data_dir("sf0.01")).toPandas().sort_values("train_share")
+    assert rows["train_share"].tolist() == list(churn_fit.SHARES)
+    assert rows["validation_auc"].iloc[-1] >= 0.8 and rows[["train_auc", "validation_auc"]].stack().between(0.5, 1).all()
+
+
+def test_folds_share_churned_users_evenly(spark):
+    users = spark.createDataFrame([(i, i % 7 == 0) for i in range(503)], "user_id long, churned boolean")
+    dealt = users.join(churn_fit.deal_folds(users, 5), "user_id").toPandas()
+    assert len(dealt) == 503 and dealt["part"].between(0, 1).all()
+    for share in (0.3, 1.0):
+        counts = dealt[dealt["part"] <= share].groupby(["churned", "fold"]).size().unstack()
+        assert counts.shape == (2, 5) and (counts.max(axis=1) - counts.min(axis=1) <= 1).all()
+
+
+def test_weights_separate_classes_like_least_squares():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=(400, 2)), np.full(400, 3.0)])  # the last feature doesn't vary
+    y = (x[:, 0] - 2 * x[:, 1] + rng.normal(size=400) > 0).astype(float)
+    table = np.column_stack([x, y])
+    weights = churn_fit.separating_weights([400.0, *table.sum(axis=0), *(table.T @ table).ravel()], 3)
+    expected = np.linalg.lstsq(np.column_stack([np.ones(400), x[:, :2]]), y, rcond=None)[0][1:]
+    assert weights[:2] == pytest.approx(expected) and weights[2] == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_genres_from_descriptions(spark, folder, tmp_path):
     rows = learning.genre_text_classifier(spark, data_dir(folder), str(tmp_path)).toPandas()

@@ -111,6 +111,7 @@ def test_statistics_job_matches_sql(spark, folder, name, job, sql):
     assert_same(job(spark, base), duck(base), sql, places=5)
 
 from marquee.plans import churn as ch
+from marquee.plans import churn_fit
 
 CHURN_CASES = [
     ("churn_feature_table", ch.churn_feature_table, ch.CHURN_FEATURE_TABLE_SQL),
@@ -121,6 +122,7 @@ CHURN_CASES = [
     ("churn_calibration", ch.churn_calibration, ch.CHURN_CALIBRATION_SQL),
     ("churn_feature_anova", ch.churn_feature_anova, ch.CHURN_FEATURE_ANOVA_SQL),
     ("retention_targets", ch.retention_targets, ch.RETENTION_TARGETS_SQL),
+    ("signup_cohort_comparison", churn_fit.signup_cohort_comparison, churn_fit.SIGNUP_COHORT_COMPARISON_SQL),
 ]
 
 

@@ -33,6 +33,16 @@ def test_trending_titles_of_a_month(spark, tmp_path):
     assert_same(found, duck(base), windows.STREAM_TRENDING_TITLES_SQL.replace("INTERVAL 5 MINUTE", "INTERVAL 43200 MINUTE"))
 
 
+def test_expired_positions_leave_the_state(spark, tmp_path):
+    base, source, work = data_dir("sf0.01"), str(tmp_path / "in"), str(tmp_path / "work")
+    for part in range(3):
+        deliver(spark, "watch_events", "received_at", source, part)
+        found = windows.resume_positions(runs.read_stream(spark, source, "watch_events", 1), work, windows.latest_arrival(spark, base))
+    assert_same(found, duck(base), windows.STREAM_RESUME_POSITIONS_SQL)
+    held, pairs = spark.read.format("statestore").load(f"{work}/checkpoint").count(), spark.read.parquet(f"{source}/watch_events.parquet").select("user_id", "movie_id").distinct().count()
+    assert 0 < held < pairs / 2
+
+
 def first_arrivals(rows):
     """Ids with their first arrival; of different rows that arrived together either may be kept."""
     first = {}
