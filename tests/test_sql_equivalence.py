@@ -101,6 +101,7 @@ STAT_CASES = [
     ("minutes_vs_tenure_regression", st.minutes_vs_tenure_regression, st.MINUTES_VS_TENURE_REGRESSION_SQL),
     ("daily_minutes_decompose", ts.daily_minutes_decompose, ts.DAILY_MINUTES_DECOMPOSE_SQL),
     ("daily_minutes_holt_forecast", ts.daily_minutes_holt_forecast, ts.DAILY_MINUTES_HOLT_FORECAST_SQL),
+    ("daily_minutes_smoothed", ts.daily_minutes_smoothed, ts.DAILY_MINUTES_SMOOTHED_SQL),
 ]
 
 
