@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_k_per_group
-from marquee.operators.text import tokens
+from marquee.operators.text import part_chunks, tokens
 from marquee.sources.tables import read_table
 
 
@@ -63,3 +63,9 @@ def conversation_state(spark: SparkSession, base_dir: str) -> DataFrame:
     exchanges = read_table(spark, base_dir, "chat_exchanges")
     newest = exchanges.agg(F.date_format(F.max("asked_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     return conversation_states(exchanges, F.lit(newest).cast("timestamp"))
+
+
+def conversation_passages(spark: SparkSession, base_dir: str, size: int = 40, overlap: int = 2) -> DataFrame:
+    """Everything said in conversations as passages of whole sentences, short enough to search and quote."""
+    turns = read_table(spark, base_dir, "conversations", ["conv_id", "turn", "role", "text"])
+    return part_chunks(turns, "text", size, overlap)

@@ -87,6 +87,7 @@ def test_quality_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), duck(base), sql)
 
+from marquee.plans import audiences
 from marquee.plans import statistics as st
 from marquee.plans import timeseries as ts
 
@@ -95,6 +96,8 @@ STAT_CASES = [
     ("minutes_histogram", st.minutes_histogram, st.MINUTES_HISTOGRAM_SQL),
     ("minutes_mean_interval", st.minutes_mean_interval, st.MINUTES_MEAN_INTERVAL_SQL),
     ("completion_simpson_check", st.completion_simpson_check, st.COMPLETION_SIMPSON_CHECK_SQL),
+    ("completion_by_device", st.completion_by_device, st.COMPLETION_BY_DEVICE_SQL),
+    ("campaign_audience_overlap", audiences.campaign_audience_overlap, audiences.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
     ("experiment_sizing", st.experiment_sizing, st.EXPERIMENT_SIZING_SQL),
     ("churn_correlations", st.churn_correlations, st.CHURN_CORRELATIONS_SQL),
     ("viewer_minutes_outliers", st.viewer_minutes_outliers, st.VIEWER_MINUTES_OUTLIERS_SQL),
