@@ -66,13 +66,19 @@ def churn_pipeline() -> Pipeline:
 
 
 def training_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, float]:
-    """Model inputs of every user with split, label and balanced class weight; plus the frozen spend statistics."""
-    feats = churn_feature_table(spark, base_dir)
+    """Model inputs of every user with split, label and balanced class weight; plus the frozen spend statistics.
+
+    Features and inputs are checkpointed: quantiles and every pass of a fit read them, not the raw tables.
+    """
+    checkpoint_root(spark)
+    feats = churn_feature_table(spark, base_dir).checkpoint()
     split = stratified_split(feats.select("user_id", "churned"), "user_id", "churned").select("user_id", "split")
     med, cap = spend_statistics(feats.join(split.where(F.col("split") == "train"), "user_id", "left_semi"))
+    med = med.checkpoint()  # a row per plan
     data = _engineer_frozen(feats, med, cap).join(split, "user_id").withColumn("label", F.col("churned").cast("double"))
     for c in MODEL_FEATURES:
         data = data.withColumn(c, F.col(c).cast("double"))
+    data = data.checkpoint()
     share = data.where(F.col("split") == "train").agg(F.avg("label").alias("p")).first()["p"] or 0.5
     data = data.withColumn("weight", F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / max(1e-9, 1 - share)))
     return data, med, cap

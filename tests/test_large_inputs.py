@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from marquee.plans import recommend
+from marquee.plans import models, recommend
 
 DAY = dt.date(2026, 1, 1)
 
@@ -15,3 +15,20 @@ def test_factorisation_reads_ratings_once(spark, tmp_path):
     out = recommend.rating_factorisation(spark, str(tmp_path))
     assert out.count() == 12
     assert out.inputFiles() == []  # a checkpoint, not the whole job again
+
+
+def test_churn_fits_do_not_read_raw_tables(spark, tmp_path):
+    time = dt.datetime(2026, 6, 1)
+    tables = {
+        "users": ([(i, "SG", "Basic", DAY, i % 3 == 0) for i in range(40)], "user_id long, country string, plan string, signup_date date, churned boolean"),
+        "watch_events": ([(i % 40, time, i) for i in range(90)], "user_id long, watch_started timestamp, watch_minutes int"),
+        "support_tickets": ([(i, time) for i in range(9)], "user_id long, created_at timestamp"),
+        "subscriptions": ([(i, i, "Basic", DAY, "SGD", 9.0 + i) for i in range(30)],
+                          "subscription_id long, user_id long, plan string, start_date date, currency string, amount_local double"),
+        "fx_rates": ([("SGD", DAY, 1.3)], "currency string, rate_date date, units_per_usd double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    data, medians, _ = models.training_frame(spark, str(tmp_path))
+    assert data.count() == 40
+    assert data.inputFiles() == medians.inputFiles() == []
