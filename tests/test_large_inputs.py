@@ -32,3 +32,14 @@ def test_churn_fits_do_not_read_raw_tables(spark, tmp_path):
     data, medians, _ = models.training_frame(spark, str(tmp_path))
     assert data.count() == 40
     assert data.inputFiles() == medians.inputFiles() == []
+
+
+def test_terms_of_watched_titles_are_summed_where_the_user_is(spark):
+    """A row per watched title may be shuffled, but none per term of it."""
+    titles = spark.createDataFrame([(1, [10, 11], [0.6, 0.8]), (2, [11], [1.0])], "id long, terms array<long>, weights array<double>")
+    watched = spark.createDataFrame([(7, 1), (7, 2), (8, 2), (9, 3)], "user_id long, movie_id long")
+    out = {r["id"]: r for r in recommend.watched_vectors(watched, titles, {"+all": 1.0}).collect()}
+    found = {user: {t: round(w, 9) for t, w in zip(r["terms"], r["weights"]) if t in (10, 11)} for user, r in out.items()}
+    assert found == {7: {10: 0.15, 11: 0.45}, 8: {11: 0.5}, 9: {}}
+    assert {user: sorted(r["skipped"]) for user, r in out.items()} == {7: [1, 2], 8: [2], 9: [3]}
+    assert all(len(r["terms"]) == len(r["weights"]) and r["weights"][-1] == 1.0 for r in out.values())
