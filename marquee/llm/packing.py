@@ -22,7 +22,8 @@ from marquee.llm.tokens import rank_file, word_encoder
 from marquee.llm.words import slices
 from marquee.session import checkpoint_root
 
-PLAN = "length long, from_number long, to_number long, first_sequence long, each long, start_at long"
+PLAN = ["length", "from_number", "to_number", "first_sequence", "each", "start_at"]
+AT_ONCE = 1 << 20  # bytes of text that a task encodes together
 
 
 def token_pieces(
@@ -38,7 +39,7 @@ def token_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", AT_ONCE):
             ids, bounds = encoder.encode(batch.column("text"))
             rows: list[tuple] = []
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
@@ -145,7 +146,9 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", buckets:
     rows = fixed.withColumn("_length", F.col(length_col).cast("long")).withColumn("_bucket", F.pmod(F.xxhash64("_row"), F.lit(buckets)))
     held = rows.groupBy("_length", "_bucket").count()
     counts = {r["_length"]: r["n"] for r in held.groupBy("_length").agg(F.sum("count").alias("n")).collect()}
-    plan = F.broadcast(spark.createDataFrame(plan_sequences(counts, capacity), PLAN))
+    # As an Arrow table: rows of tuples would start a second set of Python workers on every executor.
+    ranges = np.array(plan_sequences(counts, capacity), np.int64).reshape(-1, len(PLAN))
+    plan = F.broadcast(spark.createDataFrame(pa.table(list(ranges.T), names=PLAN)))
     earlier = Window.partitionBy("_length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = held.select("_length", "_bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy("_length", "_bucket").orderBy("_row")) - 1

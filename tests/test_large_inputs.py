@@ -1,9 +1,12 @@
-"""What jobs on many rows read more than once must not be computed again."""
+"""Jobs on many rows: nothing is computed again, and Python gets small batches."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from marquee.plans import models, recommend
 
 DAY = dt.date(2026, 1, 1)
@@ -43,3 +46,14 @@ def test_terms_of_watched_titles_are_summed_where_the_user_is(spark):
     assert found == {7: {10: 0.15, 11: 0.45}, 8: {11: 0.5}, 9: {}}
     assert {user: sorted(r["skipped"]) for user, r in out.items()} == {7: [1, 2], 8: [2], 9: [3]}
     assert all(len(r["terms"]) == len(r["weights"]) and r["weights"][-1] == 1.0 for r in out.values())
+
+
+def batch_sizes(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    sizes = [r["size"] for r in texts.mapInArrow(batch_sizes, "size long").collect()]
+    assert sum(sizes) > 300 * 100_000 and max(sizes) < 10 << 20
