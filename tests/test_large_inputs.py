@@ -1,4 +1,4 @@
-"""Jobs on many rows: nothing is computed again, and Python gets small batches."""
+"""Jobs on many rows: nothing is computed again, and plans, batches and reports to the driver stay small."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import ranges_for
 from marquee.plans import models, recommend
 
 DAY = dt.date(2026, 1, 1)
@@ -57,3 +58,12 @@ def test_python_gets_long_texts_in_small_batches(spark):
     texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
     sizes = [r["size"] for r in texts.mapInArrow(batch_sizes, "size long").collect()]
     assert sum(sizes) > 300 * 100_000 and max(sizes) < 10 << 20
+
+
+def test_many_partitions_do_not_make_many_ranges(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        assert [ranges_for(spark.range(n)) for n in (200_000, 200_001, 20_000_000, 90_000_000)] == [1, 64, 100, 256]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
