@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import ranges_for
+from marquee.operators.vectors import nearest_cells
 from marquee.plans import models, recommend
 
 DAY = dt.date(2026, 1, 1)
@@ -60,6 +62,14 @@ def test_python_gets_long_texts_in_small_batches(spark):
     assert sum(sizes) > 300 * 100_000 and max(sizes) < 10 << 20
 
 
+def test_vectors_for_many_cells_leave_in_small_batches(spark):
+    centres = np.eye(64)
+    vectors = spark.range(0, 2000, 1, 1).select(F.col("id").alias("vec_id"), F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.pmod(F.col("id") * i, F.lit(97)) / 97.0).alias("vec"))
+    spread = nearest_cells(vectors, centres, 60)
+    assert spread.groupBy("vec_id").agg(F.count_distinct("cell").alias("n")).where("n = 60").count() == 2000
+    assert max(r["size"] for r in spread.mapInArrow(batch_sizes, "size long").collect()) < 16 << 20
+
+
 def test_many_partitions_do_not_make_many_ranges(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1000")
