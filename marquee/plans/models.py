@@ -191,6 +191,7 @@ def viewer_features(events: DataFrame) -> DataFrame:
     )
 
 
+VIEWERS_A_TASK = 1_000_000
 SEGMENT_FEATURES = ["sessions", "mean_minutes", "completion_rate", "distinct_titles"]
 
 
@@ -206,6 +207,8 @@ def segment_viewers(spark: SparkSession, base_dir: str, k: int = 4, seeds: int =
         *[F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(0.0).alias(f"z_{c}") for c in SEGMENT_FEATURES],
     )
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(z).checkpoint()
+    # Thousands of passes follow, and every task of each reports to the driver: no more tasks than cores or rows need.
+    vec = vec.coalesce(max(spark.sparkContext.defaultParallelism, vec.count() // VIEWERS_A_TASK))
     best, inertias = None, []
     for seed in range(seeds):
         model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)

@@ -77,3 +77,13 @@ def test_many_partitions_do_not_make_many_ranges(spark):
         assert [ranges_for(spark.range(n)) for n in (200_000, 200_001, 20_000_000, 90_000_000)] == [1, 64, 100, 256]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_segments_need_few_tasks_a_pass(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 4000, 1, 40).selectExpr("id % 400 AS user_id", "id % 7 AS movie_id", "CAST(id % 50 AS INT) AS watch_minutes", "id % 3 = 0 AS completed")
+    rows.write.parquet(f"{tmp_path}/watch_events.parquet")
+    tasks, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, data: tasks.append(data.rdd.getNumPartitions()) or fit(self, data))
+    monkeypatch.setattr(models, "viewer_features", lambda events, make=models.viewer_features: make(events).repartition(50))
+    assigned, _, _ = models.segment_viewers(spark, str(tmp_path), seeds=1, others=())
+    assert assigned.count() == 400 and max(tasks) <= spark.sparkContext.defaultParallelism
