@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,28 @@ from marquee.streaming.runs import read_stream, run_append
 MINUTE = 60_000_000  # microseconds
 
 
+def in_order(batches: Iterator[pd.DataFrame], *columns: str) -> list[np.ndarray]:
+    """These columns of a key's rows by arrival time, then by the first column, the rows' id.
+
+    As plain arrays: most keys have few rows, and sorting a frame for each takes longer than the rule itself.
+    """
+    frames = list(batches)
+    at, *found = (np.concatenate([f[c].to_numpy() for f in frames]) for c in ("at", *columns))
+    order = np.lexsort((found[0], at))
+    return [values[order] for values in found]
+
+
 def watch_threshold(events: DataFrame, work_dir: str, limit: int = 90) -> DataFrame:
     """One alert a viewer, at the first event with which the minutes watched so far reach ``limit``."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches)).sort_values(["at", "event_id"])
-        sums = total + rows["minutes"].cumsum()
-        state.update((int(sums.iloc[-1]),))
-        if total < limit <= sums.iloc[-1]:
-            at = int((sums >= limit).to_numpy().argmax())
-            yield pd.DataFrame({"user_id": [key[0]], "event_id": [rows["event_id"].iloc[at]], "at": [rows["at"].iloc[at]], "cumulative_minutes": [sums.iloc[at]]})
+        ids, minutes, times = in_order(batches, "event_id", "minutes", "at")
+        sums = total + minutes.cumsum()
+        state.update((int(sums[-1]),))
+        if total < limit <= sums[-1]:
+            at = int((sums >= limit).argmax())
+            yield pd.DataFrame({"user_id": [key[0]], "event_id": [ids[at]], "at": [times[at]], "cumulative_minutes": [sums[at]]})
 
     minutes = F.greatest(F.coalesce("watch_minutes", F.lit(0)), F.lit(0)).cast("long")
     rows = events.where("user_id IS NOT NULL").select("user_id", "event_id", F.unix_micros("received_at").alias("at"), minutes.alias("minutes"))
@@ -61,11 +73,11 @@ def binge_alerts(events: DataFrame, work_dir: str, n: int = 3, window: int = 120
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held, last = state.get if state.exists else ([], None)
         fired = []
-        for row in pd.concat(list(batches)).sort_values(["at", "event_id"]).itertuples():
-            held = [t for t in held if t > row.started - window * MINUTE] + [row.started]
-            if len(held) >= n and (last is None or row.started - last > cooldown * MINUTE):
-                last = row.started
-                fired.append((key[0], row.event_id, last, len(held)))
+        for event_id, started in zip(*(column.tolist() for column in in_order(batches, "event_id", "started"))):
+            held = [t for t in held if t > started - window * MINUTE] + [started]
+            if len(held) >= n and (last is None or started - last > cooldown * MINUTE):
+                last = started
+                fired.append((key[0], event_id, last, len(held)))
         state.update(([int(t) for t in held], None if last is None else int(last)))
         if fired:  # an empty frame would keep the stream waiting
             yield pd.DataFrame(fired, columns=["user_id", "event_id", "started", "held"])
