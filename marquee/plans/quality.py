@@ -351,6 +351,7 @@ def latency_drift_ks(spark: SparkSession, base_dir: str, base_version: str = "v1
 
 
 PROFILE_NUMERIC = ("bigint", "int")
+COUNTED_A_TASK = 250_000  # rows
 
 
 def value_counts(df: DataFrame) -> DataFrame:
@@ -375,7 +376,10 @@ def profile_table(df: DataFrame, path: str) -> DataFrame:
     The table is read once. How often each value occurs is written to the new folder ``path``, and all figures come from there.
     """
     spark = df.sparkSession
-    value_counts(df).write.parquet(path)
+    # A compressed file may hold many millions of rows, and a task counts all their values in memory. Copies of a row stay
+    # together. Up to 200 parts are written without sorting.
+    tasks = min(df.count() // COUNTED_A_TASK, 200)
+    value_counts(df.repartition(tasks, F.xxhash64(*df.columns)) if tasks > 1 else df).write.parquet(path)
     counts = spark.read.parquet(path)
     known = F.col("number").isNotNull() | F.col("text").isNotNull()
     number, n = F.col("number").cast("double"), F.when(F.col("number").isNotNull(), F.col("n"))
