@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
@@ -18,12 +18,13 @@ from marquee.session import scratch_path
 from marquee.streaming.runs import read_stream, run_append
 
 MINUTE = 60_000_000  # microseconds
+VIEWER_GROUPS = 1 << 14  # fixed, because the state of a stream is kept by group
 
 
 def in_order(batches: Iterator[pd.DataFrame], *columns: str) -> list[np.ndarray]:
     """These columns of a key's rows by arrival time, then by the first column, the rows' id.
 
-    As plain arrays: most keys have few rows, and sorting a frame for each takes longer than the rule itself.
+    As plain arrays: many keys have few rows, and sorting a frame for each takes longer than the rule itself.
     """
     frames = list(batches)
     at, *found = (np.concatenate([f[c].to_numpy() for f in frames]) for c in ("at", *columns))
@@ -31,22 +32,30 @@ def in_order(batches: Iterator[pd.DataFrame], *columns: str) -> list[np.ndarray]
     return [values[order] for values in found]
 
 
+def viewer_group() -> Column:
+    """Viewers are dealt into ``VIEWER_GROUPS`` groups whose state holds what is known of each: handing a key to Python takes far longer than a rule does."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(VIEWER_GROUPS)).alias("viewers")
+
+
 def watch_threshold(events: DataFrame, work_dir: str, limit: int = 90) -> DataFrame:
     """One alert a viewer, at the first event with which the minutes watched so far reach ``limit``."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
-        ids, minutes, times = in_order(batches, "event_id", "minutes", "at")
-        sums = total + minutes.cumsum()
-        state.update((int(sums[-1]),))
-        if total < limit <= sums[-1]:
-            at = int((sums >= limit).argmax())
-            yield pd.DataFrame({"user_id": [key[0]], "event_id": [ids[at]], "at": [times[at]], "cumulative_minutes": [sums[at]]})
+        totals = dict(zip(*state.get)) if state.exists else {}
+        fired = []
+        for event_id, user, minutes, at in zip(*(column.tolist() for column in in_order(batches, "event_id", "user_id", "minutes", "at"))):
+            total = totals.get(user, 0)
+            totals[user] = total + minutes
+            if total < limit <= total + minutes:
+                fired.append((user, event_id, at, total + minutes))
+        state.update((list(totals), list(totals.values())))
+        if fired:  # an empty frame would keep the stream waiting
+            yield pd.DataFrame(fired, columns=["user_id", "event_id", "at", "cumulative_minutes"])
 
     minutes = F.greatest(F.coalesce("watch_minutes", F.lit(0)), F.lit(0)).cast("long")
-    rows = events.where("user_id IS NOT NULL").select("user_id", "event_id", F.unix_micros("received_at").alias("at"), minutes.alias("minutes"))
-    fired = rows.groupBy("user_id").applyInPandasWithState(
-        step, "user_id long, event_id long, at long, cumulative_minutes long", "total long", "append", "NoTimeout"
+    rows = events.where("user_id IS NOT NULL").select(viewer_group(), "user_id", "event_id", F.unix_micros("received_at").alias("at"), minutes.alias("minutes"))
+    fired = rows.groupBy("viewers").applyInPandasWithState(
+        step, "user_id long, event_id long, at long, cumulative_minutes long", "users array<long>, totals array<long>", "append", "NoTimeout"
     )
     return run_append(fired, work_dir).select("user_id", "event_id", F.timestamp_micros("at").alias("fired_at"), "cumulative_minutes")
 
@@ -71,21 +80,23 @@ def binge_alerts(events: DataFrame, work_dir: str, n: int = 3, window: int = 120
     """An alert when a viewer completes ``n`` titles within ``window`` minutes, then none for ``cooldown`` minutes."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held, last = state.get if state.exists else ([], None)
+        known = {user: (held, last) for user, held, last in zip(*state.get)} if state.exists else {}
         fired = []
-        for event_id, started in zip(*(column.tolist() for column in in_order(batches, "event_id", "started"))):
+        for event_id, user, started in zip(*(column.tolist() for column in in_order(batches, "event_id", "user_id", "started"))):
+            held, last = known.get(user, ([], None))
             held = [t for t in held if t > started - window * MINUTE] + [started]
             if len(held) >= n and (last is None or started - last > cooldown * MINUTE):
                 last = started
-                fired.append((key[0], event_id, last, len(held)))
-        state.update(([int(t) for t in held], None if last is None else int(last)))
+                fired.append((user, event_id, last, len(held)))
+            known[user] = held, last
+        state.update((list(known), [[int(t) for t in held] for held, _ in known.values()], [last for _, last in known.values()]))
         if fired:  # an empty frame would keep the stream waiting
             yield pd.DataFrame(fired, columns=["user_id", "event_id", "started", "held"])
 
     done = events.where("completed AND user_id IS NOT NULL AND watch_started IS NOT NULL")
-    rows = done.select("user_id", "event_id", F.unix_micros("received_at").alias("at"), F.unix_micros("watch_started").alias("started"))
-    fired = rows.groupBy("user_id").applyInPandasWithState(
-        step, "user_id long, event_id long, started long, held int", "held array<long>, last long", "append", "NoTimeout"
+    rows = done.select(viewer_group(), "user_id", "event_id", F.unix_micros("received_at").alias("at"), F.unix_micros("watch_started").alias("started"))
+    fired = rows.groupBy("viewers").applyInPandasWithState(
+        step, "user_id long, event_id long, started long, held int", "users array<long>, held array<array<long>>, last array<long>", "append", "NoTimeout"
     )
     return run_append(fired, work_dir).select("user_id", "event_id", F.timestamp_micros("started").alias("alert_time"), "held")
 

@@ -101,6 +101,17 @@ def test_binge_alerts_match_a_plain_walk(spark, folder):
     assert sorted(map(tuple, alerts.stream_binge_alerts(spark, data_dir(folder)).collect())) == sorted(expected)
 
 
+def test_binge_state_is_kept_by_group_over_a_restart(spark, tmp_path, monkeypatch):
+    """Python is called for each group of viewers, not for each viewer, and what it held of each goes on after a stop."""
+    monkeypatch.setattr(alerts, "VIEWER_GROUPS", 8)
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for part in range(3):
+        deliver(spark, "watch_events", "received_at", source, part)
+        found = alerts.binge_alerts(runs.read_stream(spark, source, "watch_events", 1), work)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, alerts.stream_binge_alerts(spark, data_dir("sf0.01")).collect()))
+    assert 0 < spark.read.format("statestore").load(f"{work}/checkpoint").count() <= 8
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rate_limit_matches_a_plain_walk(spark, folder):
     opened, count, expected = {}, {}, []
