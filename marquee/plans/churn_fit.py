@@ -86,6 +86,7 @@ FROM sides
 
 SHARES = (0.30, 0.44, 0.58, 0.72, 0.86, 1.00)
 MODEL = ["round", "train_share"]
+ENGINEERED = ["engagement_score", "spend_filled", "is_th", "is_vn", "is_established"]  # in the order of engineered_inputs
 
 
 def deal_folds(users: DataFrame, folds: int) -> DataFrame:
@@ -128,19 +129,32 @@ def learning_curve(features: DataFrame, work_dir: str, shares: Sequence[float] =
     features = spark.read.parquet(f"{work_dir}/features")
     features.join(deal_folds(features, folds), "user_id").write.parquet(f"{work_dir}/dealt")
     models = F.array(*[F.struct(F.lit(r).alias("round"), F.lit(float(s)).alias("train_share")) for r in range(folds) for s in shares])
-    users = spark.read.parquet(f"{work_dir}/dealt").select("*", F.explode(models).alias("m")).select("*", "m.*").drop("m")
-    users = users.where("fold = round OR part <= train_share").withColumn("learns", F.col("fold") != F.col("round"))
-    users = users.withColumn("of_plan", F.coalesce("plan", F.lit("")))
-
-    spend = users.where("learns AND monthly_spend_sgd IS NOT NULL")
-    medians = exact_quantiles(spend, [*MODEL, "of_plan"], "monthly_spend_sgd", [0.5]).withColumnRenamed("q_0_5", "usual_spend").checkpoint()
-    caps = exact_quantiles(spend, MODEL, "monthly_spend_sgd", [0.25, 0.75]).select(*MODEL, F.expr("q_0_75 + 1.5 * (q_0_75 - q_0_25)").alias("cap")).checkpoint()
-    priced = users.join(F.broadcast(caps), MODEL, "left").join(F.broadcast(medians), [*MODEL, "of_plan"], "left")  # rows for models and plans
-    inputs = priced.select("*", F.col("churned").cast("double").alias("label"), *engineered_inputs(F.coalesce("monthly_spend_sgd", "usual_spend"), F.col("cap")))
-
-    named = F.array(*[F.struct(F.lit(c).alias("input"), F.col(c).cast("double").alias("value")) for c in MODEL_FEATURES])
-    usual = exact_quantiles(inputs.where("learns").select(*MODEL, F.explode(named).alias("i")).select(*MODEL, "i.*"), [*MODEL, "input"], "value", [0.5])
+    dealt = spark.read.parquet(f"{work_dir}/dealt").withColumn("of_plan", F.coalesce("plan", F.lit("")))
+    joins_at = F.array_min(F.filter(F.array(*[F.lit(float(s)) for s in shares]), lambda s: s >= F.col("part")))
+
+    def learned(rows: DataFrame, *values: str) -> DataFrame:
+        """Number ``n`` of users with each combination of values that a model learns from; counted before it is copied to the models."""
+        counts = rows.groupBy("fold", joins_at.alias("joins_at"), *values).agg(F.count("*").alias("n")).select("*", F.explode(models).alias("m"))
+        return counts.select("*", "m.*").where("fold <> round AND joins_at <= train_share").select(*MODEL, *values, "n")
+
+    spend = learned(dealt, "of_plan", "monthly_spend_sgd").checkpoint()
+    known = spend.where("monthly_spend_sgd IS NOT NULL")
+    medians = exact_quantiles(known, [*MODEL, "of_plan"], "monthly_spend_sgd", [0.5], "n").withColumnRenamed("q_0_5", "usual_spend").checkpoint()
+    caps = exact_quantiles(known, MODEL, "monthly_spend_sgd", [0.25, 0.75], "n").select(*MODEL, F.expr("q_0_75 + 1.5 * (q_0_75 - q_0_25)").alias("cap")).checkpoint()
+    priced = lambda rows: rows.join(F.broadcast(caps), MODEL, "left").join(F.broadcast(medians), [*MODEL, "of_plan"], "left")  # rows for models and plans
+    engineered = {c: column for c, column in zip(ENGINEERED, engineered_inputs(F.coalesce("monthly_spend_sgd", "usual_spend"), F.col("cap")))}
+
+    same = [c for c in MODEL_FEATURES if c != "spend_filled"]  # for all models
+    own = dealt.select("fold", "part", *[c for c in same if c not in engineered], *[engineered[c] for c in same if c in engineered])
+    named = F.array(*[F.struct(F.lit(c).alias("input"), F.col(c).cast("double").alias("value")) for c in same])
+    values = learned(own.select("fold", "part", F.explode(named).alias("i")).select("fold", "part", "i.*"), "input", "value")
+    values = values.unionByName(priced(spend).select(*MODEL, F.lit("spend_filled").alias("input"), engineered["spend_filled"].alias("value"), "n"))
+    usual = exact_quantiles(values, [*MODEL, "input"], "value", [0.5], "n")
     usual = usual.groupBy(*MODEL).agg(*[F.max(F.when(F.col("input") == c, F.col("q_0_5"))).alias(f"usual_{c}") for c in MODEL_FEATURES]).checkpoint()
+
+    users = dealt.select("*", F.explode(models).alias("m")).select("*", "m.*").drop("m")
+    users = users.where("fold = round OR part <= train_share").withColumn("learns", F.col("fold") != F.col("round"))
+    inputs = priced(users).select("*", F.col("churned").cast("double").alias("label"), *engineered.values())
     filled = inputs.join(F.broadcast(usual), MODEL).select(
         *MODEL, "learns", "label", *[F.coalesce(F.col(c).cast("double"), f"usual_{c}", F.lit(0.0)).alias(c) for c in MODEL_FEATURES]
     )
